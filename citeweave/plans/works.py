@@ -121,8 +121,8 @@ SELECT count(*) AS works,
   count(*) FILTER (WHERE abstract_inverted_index IS NOT NULL AND abstract_inverted_index <> '{}') AS with_abstract,
   count(*) FILTER (WHERE ids.mag IS NOT NULL) AS with_mag,
   count(*) FILTER (WHERE host_venue IS NOT NULL) AS with_venue,
-  count(*) FILTER (WHERE len(list_filter(authorships, a -> a.author.orcid IS NOT NULL)) > 0) AS with_orcid,
-  count(*) FILTER (WHERE len(list_filter(authorships, a -> coalesce(len(a.institutions), 0) > 0)) > 0) AS with_institution
+  count(*) FILTER (WHERE len(list_filter(authorships, lambda a: a.author.orcid IS NOT NULL)) > 0) AS with_orcid,
+  count(*) FILTER (WHERE len(list_filter(authorships, lambda a: coalesce(len(a.institutions), 0) > 0)) > 0) AS with_institution
 FROM c
 """
 

@@ -37,6 +37,13 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the reliable checkpoint folder and continue from there."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table under the checkpoint folder and continue from it.
+
+    Writing a table computes the plan once (an RDD checkpoint of an unpersisted
+    plan computes it twice), survives executor loss like a checkpoint, and the
+    re-read plan starts from a plain file scan.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
