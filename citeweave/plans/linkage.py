@@ -380,3 +380,55 @@ def match_works_by_metadata(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("work_id", "corpusid")
         .agg(F.count_distinct("norm").alias("shared_authors"))
     )
+
+
+# --------------------------------------------------------------------------- labelled author datasets
+
+
+def link_labelled_signatures_of(spark: SparkSession, folder: str, labelled: DataFrame) -> DataFrame:
+    """Link labelled author signatures to works signatures through the second source, keep the best.
+
+    ``labelled`` has ``dataset``, ``signature_id``, ``paper_id`` (a
+    second-source corpus id), ``author_info_first`` and ``author_info_last``.
+    A labelled signature is compared, by the labelled name rule, with the
+    second-source authors of its paper that are linked to a works signature;
+    the best candidate per (dataset, signature) is kept and the work's title,
+    abstract and the paper's embedding are attached.
+    """
+    from citeweave.plans.works import flat_works
+
+    lab = with_name_keys(
+        labelled.select(
+            "dataset",
+            "signature_id",
+            F.col("paper_id").cast("bigint").alias("corpusid"),
+            full_name("author_info_first", "author_info_last").alias("l_name"),
+        ),
+        "l_name",
+        "l_norm",
+        "l_short",
+    )
+    s2 = s2_signatures(spark, folder)
+    links = link_openalex_s2_of(openalex_signatures(spark, folder), s2).filter(F.col("corpusid").isNotNull())
+    linked = links.join(
+        s2.select("corpusid", "author_index", F.col("norm_name").alias("s_norm"), F.col("short_name").alias("s_short")),
+        ["corpusid", "author_index"],
+    )
+    pairs = lab.join(linked, "corpusid")
+    cands = scored_candidates(pairs, "l_norm", "s_norm", "l_short", "s_short", "labelled")
+    order = F.struct(
+        F.col("lev"), (~F.col("sdx_equal")).alias("nsdx"), (F.lit(0.0) - F.col("jw")).alias("njw"), "work_id",
+        "author_position_index",
+    )
+    best = _best(cands, ["dataset", "signature_id"], order, ["corpusid", "author_index", "s2_author_id", "work_id", "author_position_index"])
+    texts = flat_works(read_works(spark, folder)).select("work_id", "title", "abstract")
+    vectors = s2_records(read_table(spark, folder, "s2_papers")).select("corpusid", "embedding")
+    return best.join(texts, "work_id", "left").join(vectors, "corpusid", "left").select(
+        "dataset", "signature_id", "corpusid", "author_index", "s2_author_id", "work_id", "author_position_index",
+        "title", "abstract", "embedding",
+    )
+
+
+def write_labelled_links(df: DataFrame, path: str) -> None:
+    """One JSON-lines folder per dataset."""
+    df.write.mode("overwrite").partitionBy("dataset").json(path)
