@@ -38,6 +38,36 @@ def jaccard_typed(a: Column | str, b: Column | str, element_type: str, empty_val
     return value
 
 
+def set_overlap(a: Column | str, b: Column | str, element_type: str, removed: Column | None = None) -> Column:
+    """Struct (inter, union) of the sizes of two arrays that already hold distinct elements.
+
+    |a ∪ b| is |a| + |b| - |a ∩ b|, so no union array is built.  Elements of
+    the small array ``removed`` are treated as absent from both sides without
+    rewriting the (possibly long) input arrays.  Project this struct as its own
+    column and derive the ratio from it with ``overlap_ratio``: keeping the
+    intersection in one place lets it be computed once per row.
+    """
+    ca = empty_if_null(a, element_type)
+    cb = empty_if_null(b, element_type)
+    inter = F.size(F.array_intersect(ca, cb))
+    na = F.size(ca)
+    nb = F.size(cb)
+    if removed is not None:
+        r = F.array_distinct(removed)
+        ra = F.array_intersect(r, ca)
+        na = na - F.size(ra)
+        nb = nb - F.size(F.array_intersect(r, cb))
+        inter = inter - F.size(F.array_intersect(ra, cb))
+    return F.struct(inter.alias("inter"), (na + nb).alias("total"))
+
+
+def overlap_ratio(overlap: Column | str) -> Column:
+    """Jaccard from a ``set_overlap`` struct; null when both sets are empty."""
+    o = _c(overlap)
+    union = o["total"] - o["inter"]
+    return F.when(union > 0, o["inter"] / union)
+
+
 def overlap_count(a: Column | str, b: Column | str) -> Column:
     return F.size(F.array_intersect(_c(a), _c(b)))
 

@@ -17,6 +17,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     same (orderable) type.  Each round a vertex takes the least label among
     itself and its neighbours, then jumps to its label's label, so the number of
     rounds grows with the logarithm of the component diameter in practice.
+    Whether anything changed is recorded in the materialised round itself, so
+    the stopping test is a scan of one small flag column.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = cut_lineage(both.filter(F.col("src") != F.col("dst")).distinct())
@@ -28,14 +30,16 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             .agg(F.min("label").alias("offer"))
         )
         stepped = labels.join(offered, "v", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
+            "v",
+            F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
         )
-        jumped = stepped.alias("s").join(
-            stepped.select(F.col("v").alias("lv"), F.col("label").alias("ll")), F.col("s.label") == F.col("lv"), "left"
-        ).select("v", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").filter(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
+        parents = stepped.select(F.col("v").alias("lv"), F.col("label").alias("ll"))
+        jumped = stepped.join(parents, F.col("label") == F.col("lv"), "left").select(
+            "v", "old", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label")
+        )
+        rounds = cut_lineage(jumped.withColumn("changed", F.col("label") != F.col("old")).drop("old"))
+        labels = rounds.select("v", "label")
+        if rounds.filter(F.col("changed")).isEmpty():
             break
     return labels

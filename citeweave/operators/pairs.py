@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_TILE_ROWS = 2_000
+# Rows per bucket: a tile of two buckets yields at most about 250,000 pairs.
+DEFAULT_TILE_ROWS = 500
 
 
 def block_sizes_of(df: DataFrame, block: str) -> DataFrame:
@@ -59,6 +60,11 @@ def blocked_pairs(
         F.col("__bucket").alias("__tj"),
         *[F.col(c).alias(f"{c}__r") for c in id_cols + carry],
     )
+    # spread the tiles over tasks explicitly: with a broadcast build side the
+    # probe side would otherwise stay in its (few, block-clustered) input splits
+    spark = df.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    left = left.repartition(parts, block, "__ti", "__tj")
     joined = left.join(right, [block, "__ti", "__tj"])
     same_tile = F.col("__ti") == F.col("__tj")
     joined = joined.filter((same_tile & (F.col("__key") < F.col("__key_r"))) | (~same_tile & (F.col("__key") != F.col("__key_r"))))

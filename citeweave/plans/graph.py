@@ -232,8 +232,12 @@ FROM paper_authors
 """
 
 
-def approx_id_profile(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct counts estimated with HyperLogLog++ (relative standard deviation ``rsd``)."""
+def approx_id_profile(spark: SparkSession, folder: str, rsd: float = 0.015) -> DataFrame:
+    """Distinct counts estimated with HyperLogLog++ in one pass (relative standard deviation ``rsd``).
+
+    The default keeps the 5% error bound above three standard deviations while
+    the sketches stay small enough to merge quickly.
+    """
     pa = read_table(spark, folder, "paper_authors")
     return distinct_profile(
         pa,
