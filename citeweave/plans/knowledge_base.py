@@ -68,6 +68,16 @@ def entities(spark: SparkSession, folder: str) -> DataFrame:
     return parse_entities(read_table(spark, folder, "wiki_lines"), "line")
 
 
+def parsed_entities(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns the extractors use, parsed once and materialised.
+
+    Jobs that read the entities several times (countries for the country
+    column, organisations for flags) would otherwise parse the JSON dump once
+    per use.
+    """
+    return cut_lineage(entities(spark, folder).select("id", "labels", "aliases", "claim_values"))
+
+
 def clean_label(col: Column) -> Column:
     """Lower-case, without double quotes, trimmed."""
     return F.trim(F.replace(F.lower(col), F.lit('"'), F.lit("")))
@@ -141,7 +151,7 @@ def extract_organizations_of(ents: DataFrame, countries: DataFrame) -> DataFrame
 
 def extract_organizations(spark: SparkSession, folder: str) -> DataFrame:
     """Organisations with registry ids, hierarchy links, website and country."""
-    ents = entities(spark, folder)
+    ents = parsed_entities(spark, folder)
     return extract_organizations_of(ents, extract_countries_of(ents))
 
 
@@ -163,7 +173,7 @@ def extract_publishers_of(ents: DataFrame, countries: DataFrame, organizations:
 
 def extract_publishers(spark: SparkSession, folder: str) -> DataFrame:
     """Publishers, flagged when they are also extracted organisations."""
-    ents = entities(spark, folder)
+    ents = parsed_entities(spark, folder)
     countries = extract_countries_of(ents)
     return extract_publishers_of(ents, countries, extract_organizations_of(ents, countries))
 
@@ -182,7 +192,7 @@ def extract_journals_of(ents: DataFrame, countries: DataFrame) -> DataFrame:
 
 def extract_journals(spark: SparkSession, folder: str) -> DataFrame:
     """Journals with identifiers, publishers, owners and titles."""
-    ents = entities(spark, folder)
+    ents = parsed_entities(spark, folder)
     return extract_journals_of(ents, extract_countries_of(ents))
 
 
@@ -203,7 +213,7 @@ def extract_conferences(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_venue_publishers(spark: SparkSession, folder: str) -> DataFrame:
     """Journal and conference publishers, with the publisher's label and whether it is an organisation."""
-    ents = entities(spark, folder)
+    ents = parsed_entities(spark, folder)
     countries = extract_countries_of(ents)
     orgs = extract_organizations_of(ents, countries)
     pubs = extract_publishers_of(ents, countries, orgs)
@@ -311,7 +321,7 @@ def organization_roots_of(orgs: DataFrame) -> DataFrame:
 
 def organization_roots(spark: SparkSession, folder: str) -> DataFrame:
     """Each extracted organisation with the top of its parent chain and the number of steps."""
-    ents = entities(spark, folder)
+    ents = parsed_entities(spark, folder)
     orgs = cut_lineage(extract_organizations_of(ents, extract_countries_of(ents)).select("id", "parent_ids"))
     return organization_roots_of(orgs)
 
