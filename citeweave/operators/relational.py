@@ -106,6 +106,7 @@ def top_fraction(
     group: str,
     orders: Sequence[Sequence[Column]],
     fraction: float = 0.2,
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Keep a row when its position under any of ``orders`` is <= ``fraction`` × group size.
 
@@ -118,7 +119,7 @@ def top_fraction(
     position_cols = []
     for i, order in enumerate(orders):
         col_name = f"__pos{i}"
-        ranked = ordered_positions(ranked, [group], order, name=col_name)
+        ranked = ordered_positions(ranked, [group], order, name=col_name, hot_rows=hot_rows)
         position_cols.append(col_name)
     ranked = ranked.join(sizes, group)
     limit = F.col("__group_size") * F.lit(fraction)
