@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeweave.functions.ids import bare_id, clean_doi, digits_to_long
@@ -28,9 +28,23 @@ from citeweave.functions.similarity import (
 )
 from citeweave.plans.signatures import mag_signatures_of, openalex_signatures, s2_signatures
 from citeweave.plans.works import current_works, read_works, s2_records
+from citeweave.session import cut_lineage
 from citeweave.sources.tables import read_table
 
 
+def graph_signature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Graph signatures (without topics), materialised: links read them more than once."""
+    return cut_lineage(mag_signatures_of(spark, folder, with_topics=False))
+
+
+def s2_signature_table(spark: SparkSession, folder: str) -> DataFrame:
+    return cut_lineage(s2_signatures(spark, folder))
+
+
+def works_signature_table(spark: SparkSession, folder: str) -> DataFrame:
+    return cut_lineage(openalex_signatures(spark, folder))
+
+
 def _prefilter(rule: str, short_eq: Column, lev: Column, sdx: Column) -> Column:
     """Pairs that could pass ``rule`` before Jaro-Winkler is known."""
     if rule == "strict":
@@ -87,12 +101,15 @@ def link_mag_s2_of(mag: DataFrame, s2: DataFrame) -> DataFrame:
         F.col("short_name").alias("s_short"),
     )
     cands = scored_candidates(left.join(right, "paper_id"), "m_norm", "s_norm", "m_short", "s_short", "strict")
-    counts = cands.groupBy("paper_id", "author_id").agg(F.count(F.lit(1)).alias("__n"))
+    # candidates of one signature are few (the authors of one paper), so a per-signature window is cheap
+    per_signature = Window.partitionBy("paper_id", "author_id")
     kept = (
-        cands.join(counts, ["paper_id", "author_id"])
+        cands.withColumn("__n", F.count(F.lit(1)).over(per_signature))
         .filter((F.col("__n") == 1) | (F.col("m_norm") == F.col("s_norm")))
         .select("paper_id", "author_id", "corpusid", "author_index", "s2_author_id", "s2_name")
     )
+    # the matches feed both the result and the unmatched rows; materialise them so the name UDF runs once
+    kept = cut_lineage(kept)
     unmatched = left.select("paper_id", "author_id").join(kept, ["paper_id", "author_id"], "left_anti")
     return kept.withColumn("matched", F.lit(True)).unionByName(
         unmatched.select(
@@ -109,7 +126,7 @@ def link_mag_s2_of(mag: DataFrame, s2: DataFrame) -> DataFrame:
 
 def link_mag_s2(spark: SparkSession, folder: str) -> DataFrame:
     """Each graph signature linked to same-paper second-source signatures by the strict rule."""
-    return link_mag_s2_of(mag_signatures_of(spark, folder, with_topics=False), s2_signatures(spark, folder))
+    return link_mag_s2_of(graph_signature_table(spark, folder), s2_signature_table(spark, folder))
 
 
 def orcid_claim_keys(spark: SparkSession, folder: str, source: str) -> DataFrame:
@@ -138,7 +155,7 @@ def attach_orcid_of(mag: DataFrame, claims: DataFrame, s2_dois: DataFrame) -> Da
         cands = scored_candidates(pairs, "m_norm", "c_norm", "m_short", "c_short", "strict")
         return cands.groupBy("paper_id", "author_id").agg(F.collect_set("orcid").alias("orcids"))
 
-    first = matches(sigs.filter(F.col("s_doi").isNotNull()), "s_doi").withColumn("via", F.lit("doi"))
+    first = cut_lineage(matches(sigs.filter(F.col("s_doi").isNotNull()), "s_doi").withColumn("via", F.lit("doi")))
     retry_sigs = (
         sigs.join(first.select("paper_id", "author_id"), ["paper_id", "author_id"], "left_anti")
         .join(s2_dois, "paper_id")
@@ -169,7 +186,7 @@ def s2_dois_by_paper(spark: SparkSession, folder: str) -> DataFrame:
 def attach_orcid(spark: SparkSession, folder: str) -> DataFrame:
     """ORCID identifiers for graph signatures via the paper DOI and the strict name rule."""
     return attach_orcid_of(
-        mag_signatures_of(spark, folder, with_topics=False),
+        graph_signature_table(spark, folder),
         orcid_claim_keys(spark, folder, "orcid"),
         s2_dois_by_paper(spark, folder),
     )
@@ -184,9 +201,9 @@ def authorship_edges(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("paper_id", "author_id", "affiliation_id")
         .agg(F.min("author_sequence_number").alias("author_sequence_number"))
     )
-    mag = mag_signatures_of(spark, folder, with_topics=False)
+    mag = graph_signature_table(spark, folder)
     s2_links = (
-        link_mag_s2_of(mag, s2_signatures(spark, folder))
+        link_mag_s2_of(mag, s2_signature_table(spark, folder))
         .filter(F.col("s2_author_id").isNotNull())
         .groupBy("paper_id", "author_id")
         .agg(F.collect_set("s2_author_id").alias("__ids"))
@@ -243,7 +260,7 @@ def link_openalex_s2_of(oa: DataFrame, s2: DataFrame) -> DataFrame:
         right.filter(F.col("s_mag").isNotNull()), F.col("mag_id") == F.col("s_mag")
     )
     mag_best = _best(scored_candidates(by_mag, "o_norm", "s_norm", "o_short", "s_short", "loose"), keys, order, payload)
-    mag_best = mag_best.withColumn("via", F.lit("mag"))
+    mag_best = cut_lineage(mag_best.withColumn("via", F.lit("mag")))
 
     rest = left.join(mag_best.select(*keys), keys, "left_anti").filter(F.col("doi").isNotNull() & (F.col("doi") != ""))
     by_doi = rest.join(right.filter(F.col("s_doi").isNotNull()), F.col("doi") == F.col("s_doi"))
@@ -258,7 +275,7 @@ def link_openalex_s2_of(oa: DataFrame, s2: DataFrame) -> DataFrame:
 
 def link_openalex_s2(spark: SparkSession, folder: str) -> DataFrame:
     """Best second-source match per works signature: by MAG id, else by DOI."""
-    return link_openalex_s2_of(openalex_signatures(spark, folder), s2_signatures(spark, folder))
+    return link_openalex_s2_of(works_signature_table(spark, folder), s2_signature_table(spark, folder))
 
 
 def link_publisher_authors_of(records: DataFrame, oa: DataFrame) -> DataFrame:
@@ -314,7 +331,7 @@ def link_publisher_authors_of(records: DataFrame, oa: DataFrame) -> DataFrame:
 
 def link_publisher_authors(spark: SparkSession, folder: str) -> DataFrame:
     """Publisher author lists linked to works signatures by DOI and ORCID or name."""
-    return link_publisher_authors_of(orcid_claim_keys(spark, folder, "publisher"), openalex_signatures(spark, folder))
+    return link_publisher_authors_of(orcid_claim_keys(spark, folder, "publisher"), works_signature_table(spark, folder))
 
 
 def write_publisher_links(df: DataFrame, out_dir: str) -> None:
@@ -408,8 +425,8 @@ def link_labelled_signatures_of(spark: SparkSession, folder: str, labelled: Data
         "l_norm",
         "l_short",
     )
-    s2 = s2_signatures(spark, folder)
-    links = link_openalex_s2_of(openalex_signatures(spark, folder), s2).filter(F.col("corpusid").isNotNull())
+    s2 = s2_signature_table(spark, folder)
+    links = link_openalex_s2_of(works_signature_table(spark, folder), s2).filter(F.col("corpusid").isNotNull())
     linked = links.join(
         s2.select("corpusid", "author_index", F.col("norm_name").alias("s_norm"), F.col("short_name").alias("s_short")),
         ["corpusid", "author_index"],
