@@ -41,7 +41,7 @@ def flat_works(works: DataFrame) -> DataFrame:
         "is_retracted",
         text_from_inverted("abstract_inverted_index").alias("abstract"),
         F.col("ids.mag").alias("mag_id"),
-        "updated_date",
+        F.col("updated_date").cast("timestamp").alias("updated_date"),
     )
 
 

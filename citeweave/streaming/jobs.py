@@ -112,7 +112,12 @@ def current_works_table(spark: SparkSession, out_dir: str) -> DataFrame:
     changes = read_batches(spark, out_dir)
     latest = best_per_key(changes, ["id"], F.struct("updated_date", "title", "mag_id"), pick="max")
     return latest.select(
-        bare_id("id").alias("work_id"), "updated_date", "title", "is_retracted", "mag_id", F.col("n_authors").cast("int")
+        bare_id("id").alias("work_id"),
+        F.col("updated_date").cast("timestamp").alias("updated_date"),
+        "title",
+        "is_retracted",
+        "mag_id",
+        F.col("n_authors").cast("int"),
     )
 
 
@@ -136,7 +141,7 @@ def run_openalex_signatures(
 ) -> StreamingQuery:
     """Append one signature per authorship of every new work version to a Parquet table."""
     works = read_stream(spark, source, WORKS_SCHEMA, max_files_per_trigger)
-    versions = works.dropDuplicates(["id", "updated_date"]).withColumn("version_time", F.col("updated_date"))
+    versions = works.dropDuplicates(["id", "updated_date"]).withColumn("version_time", F.col("updated_date").cast("timestamp"))
     sigs = works_signature_rows(versions, extra=("version_time",)).select(
         "work_id", "author_position_index", "version_time", "author_id", "name", "norm_name", "short_name", "orcid"
     )
