@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.arrays import jaccard_typed, split_list, url_keys
 from citeweave.functions.ids import composite_id
+from citeweave.operators.pairs import blocked_pairs
 from citeweave.session import cut_lineage
 from citeweave.sources.tables import read_table
 
@@ -70,10 +71,18 @@ def candidate_pairs_of(rows: DataFrame, use_wiki: bool = True) -> DataFrame:
         F.transform("url_set", lambda x: F.concat(F.lit("u:"), x)),
         F.transform("wiki_set", lambda x: F.concat(F.lit("w:"), x)) if use_wiki else F.array().cast("array<string>"),
     )
-    blocks = keyed.select("aff_id", "country_code", F.explode(F.array_distinct(link_keys)).alias("k"))
-    a = blocks.select(F.col("aff_id").alias("aff_a"), "country_code", "k")
-    b = blocks.select(F.col("aff_id").alias("aff_b"), "country_code", "k")
-    pairs = a.join(b, ["country_code", "k"]).filter(F.col("aff_a") < F.col("aff_b")).select("aff_a", "aff_b").distinct()
+    blocks = keyed.select(
+        F.explode(F.transform(F.array_distinct(link_keys), lambda k: F.concat_ws("|", F.col("country_code"), k))).alias(
+            "block"
+        ),
+        "aff_id",
+    )
+    # rows sharing a (country, address) key; a widely shared address is tiled like any hot block
+    pairs = (
+        blocked_pairs(blocks, "block", ["aff_id"])
+        .select(F.col("aff_id_a").alias("aff_a"), F.col("aff_id_b").alias("aff_b"))
+        .distinct()
+    )
     ka = keyed.select(
         F.col("aff_id").alias("aff_a"), F.col("name_keys").alias("na"), F.col("url_set").alias("ua"), F.col("wiki_set").alias("wa")
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from citeweave.functions.ids import bare_doi, bare_id, clean_doi, digits_to_long
 from citeweave.functions.names import with_name_keys
 from citeweave.functions.similarity import char_jaccard, jaro_winkler, levenshtein, soundex_equal
+from citeweave.operators.pairs import blocked_pairs
 from citeweave.operators.relational import bounded_broadcast
 from citeweave.operators.sequences import rollup_runs
 from citeweave.plans.works import current_works, read_works, s2_fields, s2_records
@@ -293,15 +294,16 @@ FROM s GROUP BY author_id, run_index
 
 
 def coauthor_edges(spark: SparkSession, folder: str) -> DataFrame:
-    """Every unordered pair of authors sharing a paper, with the number of shared papers."""
+    """Every unordered pair of authors sharing a paper, with the number of shared papers.
+
+    Author pairs of one paper come from the tiled pair operator, so a paper
+    with a very long author list is spread over several tasks; pair counts
+    then combine map-side before the shuffle on (author_a, author_b).
+    """
     pa = read_table(spark, folder, "paper_authors").select("paper_id", "author_id").distinct()
-    a = pa.select("paper_id", F.col("author_id").alias("author_a"))
-    b = pa.select("paper_id", F.col("author_id").alias("author_b"))
-    return (
-        a.join(b, "paper_id")
-        .filter(F.col("author_a") < F.col("author_b"))
-        .groupBy("author_a", "author_b")
-        .agg(F.count(F.lit(1)).alias("shared_papers"))
+    pairs = blocked_pairs(pa, "paper_id", ["author_id"])
+    return pairs.groupBy(F.col("author_id_a").alias("author_a"), F.col("author_id_b").alias("author_b")).agg(
+        F.count(F.lit(1)).alias("shared_papers")
     )
 
 
