@@ -28,14 +28,28 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only when its row count is within ``max_rows``.
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
-    The count is a cheap action on a dimension table; above the bound the
-    caller's join falls back to a shuffle join chosen by Spark.
+
+def estimated_size(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` in bytes (an upper bound for filtered or projected scans)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def bounded_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """Hint ``df`` for broadcast only when its size is proven small.
+
+    The optimizer's size estimate bounds a projected or filtered scan of a
+    dimension table without running a job; only when that estimate exceeds
+    ``max_bytes`` are the rows counted.  Above both bounds the caller's join
+    stays a shuffle join chosen by Spark.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    if estimated_size(df) <= max_bytes:
+        return F.broadcast(df)
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def dedupe(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
