@@ -75,9 +75,30 @@ def _start(df: DataFrame, out_dir: str, checkpoint: str, output_mode: str, avail
     return writer.start()
 
 
-def read_batches(spark: SparkSession, out_dir: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(out_dir).drop("batch_id")
+def read_batches(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    """All written micro-batches as one table; an empty table when no batch has been written yet."""
+    if not _is_directory(spark, out_dir):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(out_dir).drop("batch_id")
+
+
+LATEST_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("updated_date", T.TimestampNTZType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("is_retracted", T.BooleanType()),
+        T.StructField("mag_id", T.LongType()),
+        T.StructField("n_authors", T.IntegerType()),
+    ]
+)
+VERSION_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("updated_date", T.TimestampNTZType()),
+        T.StructField("day", T.DateType()),
+    ]
+)
 
 
 # --------------------------------------------------------------------------- latest version per work
@@ -109,7 +130,7 @@ def run_works_latest(
 
 def current_works_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current table: newest change per work id across all written batches."""
-    changes = read_batches(spark, out_dir)
+    changes = read_batches(spark, out_dir, LATEST_SCHEMA)
     latest = best_per_key(changes, ["id"], F.struct("updated_date", "title", "mag_id"), pick="max")
     return latest.select(
         bare_id("id").alias("work_id"),
@@ -175,7 +196,7 @@ def run_topic_link_counts(
 
 
 def topic_link_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    links = read_batches(spark, out_dir)
+    links = read_batches(spark, out_dir, TOPIC_LINK_SCHEMA)
     return links.groupBy("field_of_study_id").agg(
         F.count(F.lit(1)).alias("papers"), F.count_if(F.col("score") == 0).alias("zero_links")
     )
@@ -206,7 +227,7 @@ def run_daily_work_updates(
 
 
 def daily_work_updates_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    versions = read_batches(spark, out_dir)
+    versions = read_batches(spark, out_dir, VERSION_SCHEMA)
     return versions.groupBy("day").agg(F.count(F.lit(1)).alias("versions"), F.count_distinct("id").alias("works"))
 
 

@@ -119,7 +119,7 @@ def test_components_on_a_long_chain(spark):
 
 def test_pair_model_beats_majority_on_held_out_pairs(spark, medium_dir):
     feats = dis.pair_features(spark, medium_dir)
-    model, holdout = dis.train_pair_model(dis.same_author_labels(feats))
+    model, holdout = dis.train_pair_model(dis.same_author_labels(feats), holdout_buckets=5)
     scored = model.transform(holdout).select("label", "prediction")
     stats = scored.agg(
         F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("acc"), F.avg("label").alias("pos")

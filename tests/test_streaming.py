@@ -101,5 +101,13 @@ def test_signature_stream_with_restart(spark, folder, scratch_dir):
     assert set(keys) == {(r.work_id, r.author_position_index, r.version_time) for r in want.collect()}
 
 
+def test_empty_source_gives_empty_tables(spark, scratch_dir):
+    src, out, ckpt = (os.path.join(scratch_dir, d) for d in ("src", "out", "ckpt"))
+    os.makedirs(src)
+    jobs.run_topic_link_counts(spark, src, out, ckpt).awaitTermination()
+    assert jobs.topic_link_counts_table(spark, out).count() == 0
+    assert jobs.current_works_table(spark, out + "-none").count() == 0
+
+
 def test_table_folder_streams(spark, medium_dir):
     assert jobs.stream_topic_link_counts(spark, medium_dir).count() > 0
