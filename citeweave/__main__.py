@@ -113,6 +113,7 @@ MULTI_OUTPUT_JOBS = {
     "load_graph_papers": corpus.write_graph_papers,
     "sample_graph": corpus.write_graph_sample,
     "expand_by_citations": corpus.write_expanded_corpus,
+    "pair_features": disambiguation.write_pair_features,
 }
 
 

@@ -45,6 +45,14 @@ def test_expansion_writes_ids_and_seed_edges(spark, small_dir, scratch_dir):
     assert {r.paper_id for r in edges.select("paper_id").distinct().collect()} <= seeds
 
 
+def test_pair_features_report_and_count(spark, small_dir, scratch_dir, capsys):
+    out = os.path.join(scratch_dir, "pairs")
+    assert main(["run", "pair_features", "--tables", small_dir, "--out", out]) == 0
+    report = spark.read.parquet(os.path.join(out, "block_sizes"))
+    assert report.count() == 6
+    assert '"expected_pairs"' in capsys.readouterr().out
+
+
 def test_json_and_alias_outputs(spark, small_dir, scratch_dir):
     out = os.path.join(scratch_dir, "docs")
     assert main(["run", "paper_documents", "--tables", small_dir, "--out", out]) == 0
