@@ -8,11 +8,17 @@ cross product.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's Python code with the UDF itself, so executors need no installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Jaro-Winkler parameters: prefix weight, longest rewarded prefix, and the Jaro
 # similarity above which the prefix bonus applies.
 JW_PREFIX_WEIGHT = 0.1
