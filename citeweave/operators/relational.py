@@ -208,4 +208,5 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, position: str | None =
     head = df.orderBy(*order).limit(k)
     if position is None:
         return head
+    # numbering the at most k rows left after the limit in one partition is bounded by k
     return head.withColumn(position, F.row_number().over(Window.orderBy(*order)))

@@ -100,3 +100,29 @@ def test_sql_functions_match_column_functions(spark):
     ).first()
     assert row.jw == pytest.approx(0.906667, abs=1e-6) and row.b == "W1" and row.l == "x"
     assert row.t == "to be or not to be" and row.c == pytest.approx(2 ** -0.5)
+
+
+def test_knowledge_base_dump_from_text(spark, scratch_dir):
+    from citeweave.sources.knowledge_base import load_knowledge_base_dump
+
+    # made-up dump: framing lines, a blank line, trailing commas and one repeated entity line
+    item = '{"snaktype":"value","property":"P31","datavalue":{"value":{"entity-type":"item","id":"Q5"},"type":"wikibase-entityid"}}'
+    text = '{"snaktype":"value","property":"P1476","datavalue":{"value":{"text":"A Title","language":"en"},"type":"monolingualtext"}}'
+    plain = '{"snaktype":"value","property":"P236","datavalue":{"value":"1234-5678","type":"string"}}'
+    none = '{"snaktype":"somevalue","property":"P236"}'
+    e1 = (
+        '{"id":"Q1","type":"item","labels":{"en":{"language":"en","value":"One"}},"aliases":{"en":[{"language":"en","value":"Uno"}]},'
+        f'"claims":{{"P31":[{{"mainsnak":{item},"rank":"normal"}}],"P1476":[{{"mainsnak":{text}}}],'
+        f'"P236":[{{"mainsnak":{plain}}},{{"mainsnak":{none}}}]}},"sitelinks":{{}}}}'
+    )
+    e2 = '{"id":"Q2","type":"item","labels":{},"claims":{}}'
+    path = os.path.join(scratch_dir, "dump.json")
+    with open(path, "w") as fh:
+        fh.write("[\n" + e1 + ",\n\n" + e1 + ",\n" + e2 + "\n]\n")
+    ents = {r.id: r for r in load_knowledge_base_dump(spark, path).collect()}
+    assert set(ents) == {"Q1", "Q2"}
+    q1 = ents["Q1"]
+    assert q1.labels == {"en": "One"} and q1.aliases == {"en": ["Uno"]}
+    assert q1.claim_values["P31"] == ["Q5"] and q1.claim_values["P1476"] == ["A Title"]
+    assert q1.claim_values["P236"] == ["1234-5678"]
+    assert len(q1.claims) == 4
