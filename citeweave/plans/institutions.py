@@ -196,8 +196,7 @@ def merge_institutions_of(rows: DataFrame) -> DataFrame:
         F.filter(F.array(F.col("mag_id")), lambda x: x.isNotNull()).alias("mag_ids"),
     )
     grid, ring, mag = F.col("grid_id"), F.col("ringgold_id"), F.col("mag_id")
-    # each pass reads its input several times; materialising it keeps the plans small
-    base = cut_lineage(base)
+    # each pass reads its input several times; materialising the first pass keeps the second pass's plan small
     first = cut_lineage(_merge_pass(base, _present(grid) & ~_present(ring), ~_present(grid), use_wiki=False))
     second = _merge_pass(
         first,
