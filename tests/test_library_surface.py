@@ -126,3 +126,12 @@ def test_knowledge_base_dump_from_text(spark, scratch_dir):
     assert q1.claim_values["P31"] == ["Q5"] and q1.claim_values["P1476"] == ["A Title"]
     assert q1.claim_values["P236"] == ["1234-5678"]
     assert len(q1.claims) == 4
+
+
+def test_bucketed_table(spark, scratch_dir):
+    df = spark.createDataFrame([(i, f"t{i}") for i in range(20)], SCHEMA)
+    files.write_bucketed(df, "made_up_bucketed_papers", 4, "paper_id", sort=["paper_id"], path=os.path.join(scratch_dir, "b"))
+    table = spark.table("made_up_bucketed_papers")
+    assert table.count() == 20
+    plan = table.join(spark.table("made_up_bucketed_papers").withColumnRenamed("title", "t2"), "paper_id")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan or "BroadcastHashJoin" in plan
