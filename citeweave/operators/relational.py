@@ -9,8 +9,9 @@ Design notes for large inputs:
 * Positions within a group (``ordered_positions``) split hot groups: groups
   above ``hot_rows`` are range-partitioned across many tasks and numbered with
   per-partition offsets; only ordinary groups use a plain window.
-* Dimension tables are broadcast only after their row count is checked
-  (``bounded_broadcast``); above the bound the join stays a shuffle join.
+* Dimension tables are broadcast only when their size is proven small
+  (``bounded_broadcast``: the plan's size estimate, then a row count); above
+  the bound the join stays a shuffle join.
 """
 
 from __future__ import annotations
@@ -76,7 +77,7 @@ def ordered_positions(
     name: str = "position",
     hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
-    """Add the 1-based position of each row within its key group under ``order``.
+    """Add the 1-based position (a long) of each row within its key group under ``order``.
 
     ``order`` must be a total order inside a group (end it with a unique
     column).  Ordinary groups are numbered with ``row_number`` over a window.
@@ -87,18 +88,21 @@ def ordered_positions(
     """
     keys = list(keys)
     counts = df.groupBy(*keys).count()
-    hot = counts.filter(F.col("count") > hot_rows).select(*keys).collect()
+    hot = counts.filter(F.col("count") > hot_rows).collect()
     window = Window.partitionBy(*keys).orderBy(*order)
     if not hot:
-        return df.withColumn(name, F.row_number().over(window))
+        return df.withColumn(name, F.row_number().over(window).cast("long"))
 
-    hot_keys = df.sparkSession.createDataFrame(hot, schema=counts.select(*keys).schema)
-    ordinary = df.join(F.broadcast(hot_keys), keys, "left_anti").withColumn(name, F.row_number().over(window))
+    spark = df.sparkSession
+    hot_keys = spark.createDataFrame([tuple(r[k] for k in keys) for r in hot], schema=counts.select(*keys).schema)
+    # about hot_rows rows per range partition, however large the hot groups are
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-sum(r["count"] for r in hot) // max(hot_rows, 1)))
+    ordinary = df.join(F.broadcast(hot_keys), keys, "left_anti").withColumn(name, F.row_number().over(window).cast("long"))
 
     hot_rows_df = df.join(F.broadcast(hot_keys), keys, "left_semi")
     sort_exprs = [F.col(k).asc() for k in keys] + list(order)
     tagged = (
-        hot_rows_df.repartitionByRange(*sort_exprs)
+        hot_rows_df.repartitionByRange(parts, *sort_exprs)
         .sortWithinPartitions(*sort_exprs)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__row", F.monotonically_increasing_id())
@@ -109,7 +113,7 @@ def ordered_positions(
     ).drop("__n")
     numbered = (
         tagged.join(F.broadcast(offsets), ["__pid", *keys])
-        .withColumn(name, (F.col("__row") - F.col("__first") + F.col("__offset") + 1).cast("int"))
+        .withColumn(name, (F.col("__row") - F.col("__first") + F.col("__offset") + 1).cast("long"))
         .drop("__pid", "__row", "__first", "__offset")
     )
     return ordinary.unionByName(numbered.select(*ordinary.columns))
