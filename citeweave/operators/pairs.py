@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 # Rows per bucket: a tile of two buckets yields at most about 250,000 pairs.
 DEFAULT_TILE_ROWS = 500
+# Pairs one task should produce when the pair join is spread over tasks.
+DEFAULT_PAIRS_PER_TASK = 2_000_000
 
 
 def block_sizes_of(df: DataFrame, block: str) -> DataFrame:
@@ -29,6 +31,7 @@ def blocked_pairs(
     id_cols: Sequence[str],
     carry: Sequence[str] = (),
     tile_rows: int = DEFAULT_TILE_ROWS,
+    pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
     sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Every unordered pair of rows sharing ``block``, written with the smaller id first.
@@ -60,10 +63,16 @@ def blocked_pairs(
         F.col("__bucket").alias("__tj"),
         *[F.col(c).alias(f"{c}__r") for c in id_cols + carry],
     )
-    # spread the tiles over tasks explicitly: with a broadcast build side the
-    # probe side would otherwise stay in its (few, block-clustered) input splits
+    # spread the tiles over tasks explicitly: with a broadcast build side the probe side would
+    # otherwise stay in its (few, block-clustered) input splits; the task count grows with the
+    # number of pairs to produce (read from the small per-block size table)
     spark = df.sparkSession
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    expected_pairs = sizes.agg(F.sum(F.col("block_size") * (F.col("block_size") - 1) / 2)).first()[0] or 0
+    parts = max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        spark.sparkContext.defaultParallelism,
+        -(-int(expected_pairs) // pairs_per_task),
+    )
     left = left.repartition(parts, block, "__ti", "__tj")
     joined = left.join(right, [block, "__ti", "__tj"])
     same_tile = F.col("__ti") == F.col("__tj")
