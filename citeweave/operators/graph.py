@@ -10,20 +10,27 @@ from pyspark.sql import functions as F
 from citeweave.session import cut_lineage
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Label each vertex with the least vertex of its component.
+def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
+    """Label each vertex with the least vertex of its component: columns ``v`` and ``label``.
 
-    ``vertices`` has one column ``v``; ``edges`` has ``src`` and ``dst`` of the
-    same (orderable) type.  Each round a vertex takes the least label among
-    itself and its neighbours, then jumps to its label's label, so the number of
-    rounds grows with the logarithm of the component diameter in practice.
-    Whether anything changed is recorded in the materialised round itself, so
-    the stopping test is a scan of one small flag column.
+    ``edges`` has ``src`` and ``dst`` of the same (orderable) type.  ``vertices``
+    (column ``v``) adds vertices without edges; by default only the ends of
+    edges are labelled.  Each round a vertex takes the least label among itself
+    and its neighbours, then jumps to its label's label, so the number of rounds
+    grows with the logarithm of the component diameter in practice.  Rounds go on
+    until nothing changes.  Whether anything changed is recorded in the
+    materialised round itself, so the stopping test scans one small flag column.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = cut_lineage(both.filter(F.col("src") != F.col("dst")).distinct())
-    labels = cut_lineage(vertices.select("v", F.col("v").alias("label")).distinct())
-    for _ in range(max_rounds):
+    # the first round needs no join: a vertex takes the least of itself and its neighbours
+    labels = both.groupBy(F.col("src").alias("v")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
+    if vertices is not None:
+        alone = vertices.select("v", F.col("v").alias("label"))
+        labels = labels.unionByName(alone).groupBy("v").agg(F.min("label").alias("label"))
+    labels = cut_lineage(labels)
+    changed = True
+    while changed:
         offered = (
             both.join(labels.select(F.col("v").alias("src"), "label"), "src")
             .groupBy(F.col("dst").alias("v"))
@@ -34,12 +41,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             F.col("label").alias("old"),
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
         )
-        parents = stepped.select(F.col("v").alias("lv"), F.col("label").alias("ll"))
+        parents = labels.select(F.col("v").alias("lv"), F.col("label").alias("ll"))
         jumped = stepped.join(parents, F.col("label") == F.col("lv"), "left").select(
             "v", "old", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label")
         )
         rounds = cut_lineage(jumped.withColumn("changed", F.col("label") != F.col("old")).drop("old"))
         labels = rounds.select("v", "label")
-        if rounds.filter(F.col("changed")).isEmpty():
-            break
+        changed = not rounds.filter(F.col("changed")).isEmpty()
     return labels

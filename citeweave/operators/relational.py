@@ -6,9 +6,8 @@ Design notes for large inputs:
 * "One row per key" uses ``min_by``/``max_by`` aggregates rather than a
   ``row_number`` window: aggregates combine map-side, so a key holding a third
   of all rows is reduced before the shuffle instead of landing in one task.
-* Positions within a group (``ordered_positions``) split hot groups: groups
-  above ``hot_rows`` are range-partitioned across many tasks and numbered with
-  per-partition offsets; only ordinary groups use a plain window.
+* Positions and running totals within a group are taken over range partitions
+  with per-range offsets, so a group of any size spreads over many tasks.
 * Dimension tables are broadcast only when their size is proven small
   (``bounded_broadcast``: the plan's size estimate, then a row count); above
   the bound the join stays a shuffle join.
@@ -21,8 +20,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeweave.session import cut_lineage
+
 DEFAULT_BROADCAST_ROWS = 2_000_000
-DEFAULT_HOT_ROWS = 2_000_000
 
 
 def _c(col: Column | str) -> Column:
@@ -70,53 +70,43 @@ def best_per_key(df: DataFrame, keys: Sequence[str], order: Column, pick: str =
     return df.groupBy(*keys).agg(agg.alias("__best")).select(*keys, *[F.col("__best")[c].alias(c) for c in value_cols])
 
 
-def ordered_positions(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    name: str = "position",
-    hot_rows: int = DEFAULT_HOT_ROWS,
-) -> DataFrame:
-    """Add the 1-based position (a long) of each row within its key group under ``order``.
+def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column], totals: dict[str, Column]) -> DataFrame:
+    """Add, for each ``name: value`` of ``totals``, the sum of ``value`` over a row and the rows before it in its group.
 
     ``order`` must be a total order inside a group (end it with a unique
-    column).  Ordinary groups are numbered with ``row_number`` over a window.
-    Groups larger than ``hot_rows`` are instead range-partitioned on
-    (keys, order) so that one group spreads over many tasks; each task numbers
-    its rows in sorted order and a small per-(partition, key) table of offsets
-    turns local numbers into group positions.
+    column).  Rows are range-partitioned on (keys, order), so a group of any size
+    spreads over many tasks, and written once: range boundaries come from a
+    sample, so the table is planned a single time.  Each range sums its own rows;
+    a table with one row per range and group carries the sums on.
     """
     keys = list(keys)
-    counts = df.groupBy(*keys).count()
-    hot = counts.filter(F.col("count") > hot_rows).collect()
-    window = Window.partitionBy(*keys).orderBy(*order)
-    if not hot:
-        return df.withColumn(name, F.row_number().over(window).cast("long"))
-
-    spark = df.sparkSession
-    hot_keys = spark.createDataFrame([tuple(r[k] for k in keys) for r in hot], schema=counts.select(*keys).schema)
-    # about hot_rows rows per range partition, however large the hot groups are
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-sum(r["count"] for r in hot) // max(hot_rows, 1)))
-    ordinary = df.join(F.broadcast(hot_keys), keys, "left_anti").withColumn(name, F.row_number().over(window).cast("long"))
-
-    hot_rows_df = df.join(F.broadcast(hot_keys), keys, "left_semi")
-    sort_exprs = [F.col(k).asc() for k in keys] + list(order)
-    tagged = (
-        hot_rows_df.repartitionByRange(parts, *sort_exprs)
-        .sortWithinPartitions(*sort_exprs)
-        .withColumn("__pid", F.spark_partition_id())
-        .withColumn("__row", F.monotonically_increasing_id())
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    summed = {f"__value_{i}": value for i, value in enumerate(totals.values())}
+    ranges = cut_lineage(
+        df.withColumns(summed)
+        .repartitionByRange(parts, *[F.col(k).asc() for k in keys], *order)
+        .withColumn("__range", F.spark_partition_id())
+    )
+    before = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    spans = ranges.groupBy("__range", *keys).agg(*[F.sum(v).alias(v) for v in summed])
+    offsets = spans.select(
+        F.col("__range").alias("__r"),
+        *[F.col(k).alias(f"__key_{i}") for i, k in enumerate(keys)],
+        *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"{v}_before") for v in summed],
     )
-    spans = tagged.groupBy("__pid", *keys).agg(F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__n"))
-    offsets = spans.withColumn(
-        "__offset", F.sum("__n").over(Window.partitionBy(*keys).orderBy("__pid")) - F.col("__n")
-    ).drop("__n")
-    numbered = (
-        tagged.join(F.broadcast(offsets), ["__pid", *keys])
-        .withColumn(name, (F.col("__row") - F.col("__first") + F.col("__offset") + 1).cast("long"))
-        .drop("__pid", "__row", "__first", "__offset")
+    here = Window.partitionBy("__range", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    same_group = F.col("__range") == F.col("__r")
+    for i, k in enumerate(keys):
+        same_group &= F.col(k).eqNullSafe(F.col(f"__key_{i}"))
+    local = ranges.withColumns({f"{v}_here": F.sum(v).over(here) for v in summed})
+    return local.join(offsets, same_group).select(
+        *df.columns, *[(F.col(f"{v}_here") + F.col(f"{v}_before")).alias(name) for name, v in zip(totals, summed)]
     )
-    return ordinary.unionByName(numbered.select(*ordinary.columns))
+
+
+def ordered_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Add the 1-based position (a long) of each row within its key group under ``order`` (see ``running_totals``)."""
+    return running_totals(df, keys, order, {name: F.lit(1).cast("long")})
 
 
 def top_fraction(
@@ -124,7 +114,6 @@ def top_fraction(
     group: str,
     orders: Sequence[Sequence[Column]],
     fraction: float = 0.2,
-    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Keep a row when its position under any of ``orders`` is <= ``fraction`` × group size.
 
@@ -137,7 +126,7 @@ def top_fraction(
     position_cols = []
     for i, order in enumerate(orders):
         col_name = f"__pos{i}"
-        ranked = ordered_positions(ranked, [group], order, name=col_name, hot_rows=hot_rows)
+        ranked = ordered_positions(ranked, [group], order, name=col_name)
         position_cols.append(col_name)
     ranked = ranked.join(sizes, group)
     limit = F.col("__group_size") * F.lit(fraction)

@@ -2,7 +2,7 @@
 
 Runs are found with equi-joins on (group, position) instead of a per-group
 ``lag`` window, so a group that holds a large share of all rows is spread over
-many tasks (positions come from ``ordered_positions``, which splits hot groups).
+many tasks (positions come from ``ordered_positions``).
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.operators.relational import DEFAULT_HOT_ROWS, ordered_positions
+from citeweave.operators.relational import ordered_positions
 
 
 def rollup_runs(
@@ -22,7 +22,6 @@ def rollup_runs(
     label: str,
     first_value: str,
     compare: Column | None = None,
-    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Collapse consecutive rows with an equal label into runs.
 
@@ -33,14 +32,14 @@ def rollup_runs(
     """
     keys = list(keys)
     cmp = F.lower(F.col(label)) if compare is None else compare
-    rows = ordered_positions(df.withColumn("__cmp", cmp), keys, order, name="__pos", hot_rows=hot_rows)
+    rows = ordered_positions(df.withColumn("__cmp", cmp), keys, order, name="__pos")
     previous = rows.select(*keys, (F.col("__pos") + 1).alias("__pos"), F.col("__cmp").alias("__prev"))
     starts = (
         rows.join(previous, [*keys, "__pos"], "left")
         .filter(F.col("__prev").isNull() | (F.col("__prev") != F.col("__cmp")))
         .select(*keys, "__pos", F.col(label).alias("__label"), F.col(first_value).alias("__first_value"))
     )
-    starts = ordered_positions(starts, keys, [F.col("__pos").asc()], name="run_index", hot_rows=hot_rows)
+    starts = ordered_positions(starts, keys, [F.col("__pos").asc()], name="run_index")
     following = starts.select(
         *keys, (F.col("run_index") - 1).alias("run_index"), (F.col("__pos") - 1).alias("__end")
     )

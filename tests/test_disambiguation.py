@@ -113,7 +113,7 @@ def test_components_on_a_long_chain(spark):
     # made-up chain 0-1-2-...-99 plus an isolated vertex
     vertices = spark.createDataFrame([(i,) for i in range(101)], "v long")
     edges = spark.createDataFrame([(i, i + 1) for i in range(99)], "src long, dst long")
-    got = {r.v: r.label for r in connected_components(vertices, edges).collect()}
+    got = {r.v: r.label for r in connected_components(edges, vertices).collect()}
     assert got == {**{i: 0 for i in range(100)}, 100: 100}
 
 

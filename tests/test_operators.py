@@ -1,5 +1,5 @@
-"""Shared operators: the split path for hot groups gives the same answers as
-the plain window path; runs, shares and histograms on small built rows."""
+"""Shared operators: positions equal those of a plain window; runs, shares and
+histograms on small built rows."""
 
 from __future__ import annotations
 
@@ -24,29 +24,53 @@ def skewed(spark):
 def test_hot_positions_equal_window_positions(skewed):
     order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
     want = {r.id: r.p for r in skewed.withColumn("p", F.row_number().over(Window.partitionBy("k").orderBy(*order))).collect()}
-    got = {r.id: r.p for r in ordered_positions(skewed, ["k"], order, name="p", hot_rows=100).collect()}
+    got = {r.id: r.p for r in ordered_positions(skewed, ["k"], order, name="p").collect()}
     assert got == want
 
 
-def test_top_fraction_hot_path(skewed):
+def test_positions_of_one_large_group_with_carried_columns(spark):
+    # made-up rows: one group of 400,000 rows over several range partitions, with a column that is only carried
+    rows = spark.range(400_000).select(
+        F.when(F.col("id") % 1000 == 0, F.lit(None)).otherwise(F.lit(1)).alias("k"),
+        F.xxhash64("id").alias("v"),
+        "id",
+        F.repeat(F.lit("x"), 20).alias("carried"),
+    )
+    order = [F.col("v").asc(), F.col("id").asc()]
+    plain = rows.withColumn("want", F.row_number().over(Window.partitionBy("k").orderBy(*order))).select("id", "want")
+    got = ordered_positions(rows, ["k"], order, name="got")
+    both = got.join(plain, "id")
+    assert both.count() == 400_000
+    assert both.filter(F.col("got") != F.col("want")).isEmpty()
+    kept = top_fraction(rows.filter("k = 1"), "k", [order], 0.25).select("id")
+    want = plain.join(rows, "id").filter("k = 1 and want <= 0.25 * 399600").select("id")
+    assert kept.count() == want.count() == 99_900
+    assert kept.exceptAll(want).isEmpty()
+
+
+def test_top_fraction_of_two_orders(skewed):
     orders = [[F.col("v").asc_nulls_last(), F.col("id").asc()], [F.col("id").desc()]]
-    plain = {r.id for r in top_fraction(skewed, "k", orders, 0.2).collect()}
-    split = {r.id for r in top_fraction(skewed, "k", orders, 0.2, hot_rows=50).collect()}
-    assert plain == split
-    assert plain
+    got = {r.id for r in top_fraction(skewed, "k", orders, 0.2).collect()}
+    groups = {}
+    for r in skewed.collect():
+        groups.setdefault(r.k, []).append((r.v is None, r.v or 0, r.id))
+    want = set()
+    for rows in groups.values():
+        n = int(0.2 * len(rows))
+        want |= {i for *_, i in sorted(rows)[:n]} | set(sorted((i for *_, i in rows), reverse=True)[:n])
+    assert got == want
 
 
-def test_runs_example_and_hot_path(spark):
+def test_runs_example(spark):
     # made-up rows: labels in order H, h, L, H give runs H (2 rows), L, H
     df = spark.createDataFrame([(1, 1, "H", 1), (1, 2, "h", 2), (1, 3, "L", 4), (1, 4, "H", 8)], "g long, t long, label string, v long")
-    for hot_rows in (1000, 1):
-        runs = rollup_runs(df, ["g"], [F.col("t").asc()], "label", "t", hot_rows=hot_rows).orderBy("run_index").collect()
-        assert [(r.run_index, r.label, r.rows, r.first_t, r.last_t) for r in runs] == [(1, "H", 2, 1, 2), (2, "L", 1, 3, 3), (3, "H", 1, 4, 4)]
+    runs = rollup_runs(df, ["g"], [F.col("t").asc()], "label", "t").orderBy("run_index").collect()
+    assert [(r.run_index, r.label, r.rows, r.first_t, r.last_t) for r in runs] == [(1, "H", 2, 1, 2), (2, "L", 1, 3, 3), (3, "H", 1, 4, 4)]
 
 
 def test_runs_preserve_row_counts(skewed):
     rows = skewed.withColumn("label", (F.col("id") % 3).cast("string"))
-    runs = rollup_runs(rows, ["k"], [F.col("id").asc()], "label", "id", hot_rows=100)
+    runs = rollup_runs(rows, ["k"], [F.col("id").asc()], "label", "id")
     per_key = {r.k: r.n for r in runs.groupBy("k").agg(F.sum("rows").alias("n")).collect()}
     assert per_key == {r.k: r["count"] for r in skewed.groupBy("k").count().collect()}
 
