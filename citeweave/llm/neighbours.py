@@ -16,7 +16,7 @@ row is indexed.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -74,8 +74,8 @@ class Projections:
         cells = np.clip(np.floor(self._projected(vectors, False) / CELL_WIDTH), -REACH, REACH).astype(np.int64) + REACH
         return cells @ (2 * REACH + 1) ** np.arange(cells.shape[2])
 
-    def probes(self, queries: np.ndarray, nearness: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(query, table, bucket) in falling order of estimated success, up to TABLE_SUCCESS.
+    def probes(self, queries: np.ndarray, nearness: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(query, table, place, bucket) in falling order of estimated success, up to TABLE_SUCCESS.
 
         ``nearness`` is the expected cosine of each query and its neighbours: given the
         query's projection t, a neighbour's is normal with mean t * cosine.
@@ -94,8 +94,8 @@ class Projections:
             for q, row in enumerate(chances):
                 order = np.argsort(-row)
                 enough = int(np.searchsorted(np.cumsum(row[order]), TABLE_SUCCESS)) + 1
-                for bucket in order[:enough]:
-                    yield q, table, int(bucket)
+                for place, bucket in enumerate(order[:enough]):
+                    yield q, table, place, int(bucket)
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
@@ -168,10 +168,10 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
                 least = np.array([s[k - 1] if len(s) == k else -np.inf for s in reached])
                 lengths = np.linalg.norm(vectors, axis=1) * stats["longest"]
                 nearness = np.array([s[min(rank, len(s)) - 1] if len(s) else 0.0 for s in reached]) / lengths
-                visits = pd.DataFrame(hashes.probes(vectors, nearness), columns=["q", "table", "bucket"])
+                visits = pd.DataFrame(hashes.probes(vectors, nearness), columns=["q", "table", "place", "bucket"])
                 q = visits["q"].to_numpy()
                 yield pd.DataFrame(
-                    {"table": visits["table"], "bucket": visits["bucket"], "vec_id": ids[q], "v": part["v"].to_numpy()[q], "least": least[q]}
+                    {"table": visits["table"], "bucket": visits["bucket"], "place": visits["place"], "vec_id": ids[q], "v": part["v"].to_numpy()[q], "least": least[q]}
                 )
 
     def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -186,23 +186,40 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
 
     queries = queries.dropDuplicates(["vec_id"])
     index = cut_lineage(rows.mapInPandas(indexed, "table int, bucket long, vec_id long, v array<double>"))
-    visits = cut_lineage(queries.mapInPandas(probed, "table int, bucket long, vec_id long, v array<double>, least double"))
-    # crowded buckets are cut into blocks of rows, and their visitors into blocks of queries: each pair of blocks is a group
+    visits = cut_lineage(queries.mapInPandas(probed, "table int, bucket long, place int, vec_id long, v array<double>, least double"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+
+    def ranked(matches: DataFrame) -> DataFrame:
+        merged = matches.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return merged.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+
+    # the likeliest buckets come first: later ones only return what beats the k-th match so far
+    early = _met(index, visits.filter("place = 0"), compared)
+    early = cut_lineage(ranked(early.unionByName(queries.mapInPandas(sampled, MATCHES))))
+    bars = early.filter(F.col("rank") == k).select(F.col("query_id").alias("of"), F.col("score").alias("bar"))
+    rest = visits.filter("place > 0").join(bars, F.col("vec_id") == F.col("of"), "left")
+    late = _met(index, rest.withColumn("least", F.greatest("least", "bar")), compared)
+    return ranked(late.unionByName(early.select("query_id", "vec_id", "score"))).select("query_id", "rank", "vec_id", "score")
+
+
+def _met(index: DataFrame, visits: DataFrame, compared: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]) -> DataFrame:
+    """Matches of the visitors of each bucket among its rows.
+
+    Crowded buckets are cut into blocks of rows, and their visitors into blocks of
+    queries; each pair of blocks is a group of its own.
+    """
     bucket = ["table", "bucket"]
     blocks = index.groupBy(*bucket).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("row_blocks"))
     visited = visits.groupBy(*bucket).agg(F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES).cast("int").alias("query_blocks"))
     sizes = blocks.join(visited, bucket)
     group = [*bucket, "row_block", "query_block"]
-    dealt_rows = index.join(sizes, bucket).select(
+    rows = index.join(sizes, bucket).select(
         *bucket, "vec_id", "v", F.pmod(F.xxhash64("vec_id"), "row_blocks").cast("int").alias("row_block"), F.explode(F.sequence(F.lit(0), F.col("query_blocks") - 1)).alias("query_block")
     )
-    dealt_visits = visits.join(sizes, bucket).select(
+    queries = visits.join(sizes, bucket).select(
         *bucket, "vec_id", "v", "least", F.pmod(F.xxhash64("vec_id"), "query_blocks").cast("int").alias("query_block"), F.explode(F.sequence(F.lit(0), F.col("row_blocks") - 1)).alias("row_block")
     )
-    found = dealt_visits.groupBy(*group).cogroup(dealt_rows.groupBy(*group)).applyInPandas(compared, MATCHES)
-    merged = found.unionByName(queries.mapInPandas(sampled, MATCHES)).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return merged.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return queries.groupBy(*group).cogroup(rows.groupBy(*group)).applyInPandas(compared, MATCHES)
 
 
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
