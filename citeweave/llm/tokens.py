@@ -21,7 +21,7 @@ import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -109,11 +109,11 @@ def encode(text: Column, tokenizer_dir: str | None = None) -> Column:
     """
     ranks = _rank_file(tokenizer_dir)
 
-    @F.pandas_udf("binary")
-    def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(ranks)
         for texts in batches:
-            yield pd.Series([encode_text(codec, t or "").tobytes() for t in texts], dtype=object)
+            yield pa.array((encode_text(codec, t.as_py() or "").tobytes() for t in texts), pa.binary(), size=len(texts))
 
     return packed(text)
 
@@ -122,11 +122,11 @@ def decode(ids: Column, tokenizer_dir: str | None = None) -> Column:
     """The bytes that packed token ids stand for; null ids have none."""
     ranks = _rank_file(tokenizer_dir)
 
-    @F.pandas_udf("binary")
-    def unpacked(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def unpacked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(ranks)
         for packed in batches:
-            yield pd.Series([decode_ids(codec, np.frombuffer(x or b"", "<u4")) for x in packed], dtype=object)
+            yield pa.array((decode_ids(codec, np.frombuffer(x.as_py() or b"", "<u4")) for x in packed), pa.binary(), size=len(packed))
 
     return unpacked(ids)
 
