@@ -8,24 +8,23 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.operators.relational import bounded_broadcast
 
 
 def restrict_to(df: DataFrame, ids: DataFrame, key: str, id_key: str | None = None) -> DataFrame:
     """Rows of ``df`` whose key is in ``ids`` (a semi-join; ``ids`` is broadcast when small)."""
     keys = ids.select(F.col(id_key or key).alias(key)).distinct()
-    return df.join(bounded_broadcast(keys), key, "left_semi")
+    return df.join(keys, key, "left_semi")
 
 
 def unmatched(df: DataFrame, other: DataFrame, key: str, other_key: str | None = None) -> DataFrame:
     """Rows of ``df`` without a partner in ``other`` (an anti-join)."""
     keys = other.select(F.col(other_key or key).alias(key)).distinct()
-    return df.join(bounded_broadcast(keys), key, "left_anti")
+    return df.join(keys, key, "left_anti")
 
 
 def lookup(fact: DataFrame, dim: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
     """Enrich a fact table from a dimension, broadcasting the dimension when its size is bounded."""
-    return fact.join(bounded_broadcast(dim), key, how)
+    return fact.join(dim, key, how)
 
 
 def outer_merge(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:

@@ -48,25 +48,13 @@ def blocked_pairs(
     # otherwise stay in its (few, block-clustered) input splits; the task count grows with the
     # number of pairs to produce (read from the small per-block size table)
     spark = df.sparkSession
-    stats = sizes.agg(
-        F.sum(F.col("block_size") * (F.col("block_size") - 1) / 2).alias("pairs"), F.max("block_size").alias("largest")
-    ).first()
+    pairs = sizes.agg(F.sum(F.col("block_size") * (F.col("block_size") - 1) / 2)).first()[0]
     parts = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")),
         spark.sparkContext.defaultParallelism,
-        -(-int(stats.pairs or 0) // pairs_per_task),
+        -(-int(pairs or 0) // pairs_per_task),
     )
     key = F.struct(*[F.col(c) for c in id_cols])
-    if (stats.largest or 0) <= tile_rows:
-        # no block needs tiling: a plain self-join on the block key
-        keyed = df.withColumn("__key", key)
-        left = keyed.select(block, "__key", *[F.col(c).alias(f"{c}__l") for c in id_cols + carry]).repartition(parts, block)
-        right = keyed.select(block, F.col("__key").alias("__key_r"), *[F.col(c).alias(f"{c}__r") for c in id_cols + carry])
-        joined = left.join(right, block).filter(F.col("__key") < F.col("__key_r"))
-        return joined.select(
-            F.col(block),
-            *[F.col(f"{c}__{side}").alias(f"{c}_{out}") for c in id_cols + carry for side, out in (("l", "a"), ("r", "b"))],
-        )
     tiles = sizes.select(block, F.greatest(F.lit(1), F.ceil(F.col("block_size") / F.lit(tile_rows))).cast("int").alias("__t"))
     rows = df.join(tiles, block)
     rows = rows.withColumn("__key", key).withColumn("__bucket", F.pmod(F.xxhash64(key), F.col("__t")).cast("int"))

@@ -8,9 +8,8 @@ Design notes for large inputs:
   of all rows is reduced before the shuffle instead of landing in one task.
 * Positions and running totals within a group are taken over range partitions
   with per-range offsets, so a group of any size spreads over many tasks.
-* Dimension tables are broadcast only when their size is proven small
-  (``bounded_broadcast``: the plan's size estimate, then a row count); above
-  the bound the join stays a shuffle join.
+* Joins carry no broadcast hints for tables that may grow: Spark broadcasts a
+  side when its measured size allows.
 """
 
 from __future__ import annotations
@@ -22,37 +21,12 @@ from pyspark.sql import functions as F
 
 from citeweave.session import cut_lineage
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
-
-
-def estimated_size(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` in bytes (an upper bound for filtered or projected scans)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-
-
-def bounded_broadcast(
-    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
-) -> DataFrame:
-    """Hint ``df`` for broadcast only when its size is proven small.
-
-    The optimizer's size estimate bounds a projected or filtered scan of a
-    dimension table without running a job; only when that estimate exceeds
-    ``max_bytes`` are the rows counted.  Above both bounds the caller's join
-    stays a shuffle join chosen by Spark.
-    """
-    if estimated_size(df) <= max_bytes:
-        return F.broadcast(df)
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def dedupe(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Whole-row de-duplication, or one arbitrary row per key."""
     return df.dropDuplicates(list(keys)) if keys else df.distinct()

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.ids import clean_doi, digits_to_long
 from citeweave.operators.relational import (
-    bounded_broadcast,
     distinct_profile,
     duplicate_keys as duplicate_key_rows,
     histogram,
@@ -177,7 +176,7 @@ def zero_score_topic_links(spark: SparkSession, folder: str) -> DataFrame:
         .select("paper_id", "field_of_study_id", "score")
         .distinct()
     )
-    topics = bounded_broadcast(read_table(spark, folder, "topics").select("field_of_study_id", "level"))
+    topics = read_table(spark, folder, "topics").select("field_of_study_id", "level")
     return (
         links.join(topics, "field_of_study_id")
         .groupBy("level")
@@ -296,7 +295,7 @@ SELECT paper_id, citation_count, CAST(position AS INTEGER) AS position FROM (
 def topic_year_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Each level-0 topic's share of the year's papers linked to any level-0 topic."""
     papers = read_table(spark, folder, "papers").filter(F.col("pub_year").isNotNull()).select("paper_id", "pub_year")
-    broad = bounded_broadcast(
+    broad = (
         read_table(spark, folder, "topics").filter(F.col("level") == 0).select(F.col("field_of_study_id"))
     )
     links = read_table(spark, folder, "paper_topics").select("paper_id", "field_of_study_id").join(
@@ -344,7 +343,7 @@ def institution_output(spark: SparkSession, folder: str) -> DataFrame:
     )
     return (
         counts.join(citations, "affiliation_id", "left")
-        .join(bounded_broadcast(names), "affiliation_id", "left")
+        .join(names, "affiliation_id", "left")
         .select(
             "affiliation_id",
             "name",
@@ -387,7 +386,7 @@ def approx_citation_quantiles(spark: SparkSession, folder: str, accuracy: int =
 
 def paper_topic_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Each paper's linked topic ids split into level 0, level 1 and deeper, plus topic names."""
-    topics = bounded_broadcast(
+    topics = (
         read_table(spark, folder, "topics").select("field_of_study_id", "level", "normalized_name")
     )
     links = read_table(spark, folder, "paper_topics").select("paper_id", "field_of_study_id").distinct()

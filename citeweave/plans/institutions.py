@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from citeweave.functions.arrays import jaccard_typed, split_list, url_keys
 from citeweave.functions.ids import composite_id
 from citeweave.operators.pairs import blocked_pairs
-from citeweave.operators.relational import bounded_broadcast
 from citeweave.session import cut_lineage
 from citeweave.sources.tables import read_table
 
@@ -92,7 +91,7 @@ def candidate_pairs_of(rows: DataFrame, use_wiki: bool = True) -> DataFrame:
     )
     # the registry is a fixed-size dimension: its key sets join the pairs by broadcast once their size is proven
     joined = (
-        pairs.join(bounded_broadcast(ka), "aff_a").join(bounded_broadcast(kb), "aff_b").filter(F.arrays_overlap("na", "nb"))
+        pairs.join(ka, "aff_a").join(kb, "aff_b").filter(F.arrays_overlap("na", "nb"))
     )
     return joined.select(
         "aff_a",
@@ -150,7 +149,7 @@ def _merge_pass(rows: DataFrame, preferred: Column, other: Column, use_wiki: boo
     side = rows.select("aff_id", preferred.alias("is_pref"), other.alias("is_other"))
     sa = side.select(F.col("aff_id").alias("aff_a"), F.col("is_pref").alias("pa"), F.col("is_other").alias("oa"))
     sb = side.select(F.col("aff_id").alias("aff_b"), F.col("is_pref").alias("pb"), F.col("is_other").alias("ob"))
-    c = cands.join(bounded_broadcast(sa), "aff_a").join(bounded_broadcast(sb), "aff_b")
+    c = cands.join(sa, "aff_a").join(sb, "aff_b")
     oriented = c.filter(F.col("pa") & F.col("ob")).select(
         F.col("aff_a").alias("pref"), F.col("aff_b").alias("oth"), "score"
     ).unionByName(c.filter(F.col("pb") & F.col("oa")).select(F.col("aff_b").alias("pref"), F.col("aff_a").alias("oth"), "score"))
@@ -165,8 +164,8 @@ def _merge_pass(rows: DataFrame, preferred: Column, other: Column, use_wiki: boo
 
     p = rows.alias("p")
     o = rows.alias("o")
-    merged = mutual.join(bounded_broadcast(p), F.col("pref") == F.col("p.aff_id")).join(
-        bounded_broadcast(o), F.col("oth") == F.col("o.aff_id")
+    merged = mutual.join(p, F.col("pref") == F.col("p.aff_id")).join(
+        o, F.col("oth") == F.col("o.aff_id")
     )
     scalars = [
         F.when(_present(F.col(f"p.{s}")), F.col(f"p.{s}")).otherwise(F.col(f"o.{s}")).alias(s) for s in MERGED_SCALARS

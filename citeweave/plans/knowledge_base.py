@@ -13,7 +13,6 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.operators.relational import bounded_broadcast
 from citeweave.session import cut_lineage
 from citeweave.sources.knowledge_base import parse_entities
 from citeweave.sources.tables import read_table
@@ -109,7 +108,7 @@ def _lists(spec) -> list[Column]:
 
 def _with_country(df: DataFrame, countries: DataFrame) -> DataFrame:
     """iso2 of the first P17 value that is an extracted country."""
-    c = bounded_broadcast(countries.select(F.col("id").alias("cid"), "iso2"))
+    c = countries.select(F.col("id").alias("cid"), "iso2")
     first = (
         df.select("id", F.posexplode(values("P17")).alias("pos", "cid"))
         .join(c, "cid")

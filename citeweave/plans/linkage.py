@@ -378,7 +378,7 @@ def match_works_by_metadata(spark: SparkSession, folder: str) -> DataFrame:
         F.explode(F.transform("authorships", lambda a: a["author"]["display_name"])).alias("n"),
     )
     w = with_name_keys(w, "n", "norm", "__s").select("work_id", "t", "y", "norm")
-    s2 = s2_records(read_table(spark, folder, "s2_papers")).select(
+    s2 = s2_records(read_table(spark, folder, "s2_papers"), "title", "year", "authors").select(
         "corpusid",
         F.lower(F.trim("title")).alias("t"),
         F.col("year").alias("y"),
@@ -439,7 +439,7 @@ def link_labelled_signatures_of(spark: SparkSession, folder: str, labelled: Data
     )
     best = _best(cands, ["dataset", "signature_id"], order, ["corpusid", "author_index", "s2_author_id", "work_id", "author_position_index"])
     texts = flat_works(read_works(spark, folder)).select("work_id", "title", "abstract")
-    vectors = s2_records(read_table(spark, folder, "s2_papers")).select("corpusid", "embedding")
+    vectors = s2_records(read_table(spark, folder, "s2_papers"), "embedding")
     return best.join(texts, "work_id", "left").join(vectors, "corpusid", "left").select(
         "dataset", "signature_id", "corpusid", "author_index", "s2_author_id", "work_id", "author_position_index",
         "title", "abstract", "embedding",

@@ -16,7 +16,6 @@ from citeweave.functions.ids import bare_doi, bare_id, clean_doi, digits_to_long
 from citeweave.functions.names import with_name_keys
 from citeweave.functions.similarity import char_jaccard, jaro_winkler, levenshtein, soundex_equal
 from citeweave.operators.pairs import blocked_pairs
-from citeweave.operators.relational import bounded_broadcast
 from citeweave.operators.sequences import rollup_runs
 from citeweave.plans.works import current_works, read_works, s2_fields, s2_records
 from citeweave.sources.tables import read_table
@@ -43,7 +42,7 @@ def name_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_levels_by_paper(spark: SparkSession, folder: str) -> DataFrame:
-    topics = bounded_broadcast(read_table(spark, folder, "topics").select("field_of_study_id", "level"))
+    topics = read_table(spark, folder, "topics").select("field_of_study_id", "level")
     links = read_table(spark, folder, "paper_topics").select("paper_id", "field_of_study_id").distinct()
     fos = F.col("field_of_study_id")
     return links.join(topics, "field_of_study_id").groupBy("paper_id").agg(
@@ -90,8 +89,8 @@ def mag_signatures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def s2_signatures_of(s2: DataFrame) -> DataFrame:
-    papers = s2_records(s2).select(
-        "corpusid",
+    papers = s2_records(
+        s2,
         "authors",
         digits_to_long(F.col("externalids.MAG")).alias("mag_id"),
         clean_doi("externalids.DOI").alias("doi"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.functions.ids import bare_doi, bare_id, clean_doi, comparable_doi, digits_to_long
@@ -33,7 +33,8 @@ def current_works(works: DataFrame) -> DataFrame:
 
 def flat_works(works: DataFrame) -> DataFrame:
     """Flat projection of current works with a rebuilt, readable abstract."""
-    return current_works(works).select(
+    columns = ["id", "doi", "title", "publication_year", "is_retracted", "abstract_inverted_index", "ids", "updated_date"]
+    return current_works(works.select(*columns)).select(
         bare_id("id").alias("work_id"),
         bare_doi("doi").alias("doi"),
         "title",
@@ -226,10 +227,11 @@ FROM m FULL JOIN d ON m.id = d.id WHERE m.id IS NULL OR d.id IS NULL
 
 # --------------------------------------------------------------------------- second paper source
 
-def s2_records(s2: DataFrame) -> DataFrame:
-    """One row per corpusid: the record with the most authors, then the smallest title."""
+def s2_records(s2: DataFrame, *columns: Column | str) -> DataFrame:
+    """``corpusid`` and ``columns``, one row per corpusid: the record with the most authors, then the smallest title."""
     order = F.struct(F.lit(0) - F.coalesce(F.size("authors"), F.lit(0)), F.col("title"))
-    return best_per_key(s2, ["corpusid"], order, pick="min")
+    chosen = s2.select("corpusid", order.alias("__order"), *columns)
+    return best_per_key(chosen, ["corpusid"], F.col("__order"), pick="min").drop("__order")
 
 
 def s2_fields(col: str = "s2fieldsofstudy"):
@@ -239,9 +241,8 @@ def s2_fields(col: str = "s2fieldsofstudy"):
 
 def convert_s2_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Flat, de-duplicated second-source papers with typed external ids."""
-    s2 = s2_records(read_table(spark, folder, "s2_papers"))
-    return s2.select(
-        "corpusid",
+    return s2_records(
+        read_table(spark, folder, "s2_papers"),
         "title",
         clean_doi("externalids.DOI").alias("doi"),
         digits_to_long(F.col("externalids.MAG")).alias("mag_id"),

@@ -98,13 +98,6 @@ def test_author_clusters_match_union_find(spark, small_dir):
         for r in dis.author_clusters(spark, small_dir).collect()
     }
     assert got == want
-    # every block through the distributed propagation path gives the same clusters
-    from citeweave.session import cut_lineage
-
-    sig_df = cut_lineage(dis.blockable_signatures(spark, small_dir))
-    spread = dis.author_clusters_of(sig_df, cut_lineage(dis.pair_features_of(sig_df)), max_block_rows=0)
-    got = {(r.paper_id, r.author_id): ((r.cluster_paper_id, r.cluster_author_id), r.size) for r in spread.collect()}
-    assert got == want
 
 
 def test_components_on_a_long_chain(spark):

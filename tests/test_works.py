@@ -139,3 +139,14 @@ def test_load_graph_papers_accounts_for_every_row(spark, folder, scratch_dir):
                       and p["pub_year"] is not None and 1800 <= p["pub_year"] <= 2100}
     assert counts["kept"] == len(distinct_valid)
     assert counts["kept"] + counts["quarantined"] <= counts["read"]
+
+
+def test_scans_read_only_what_a_job_returns(spark, small_dir):
+    def read_schema(df):
+        return " ".join(x for x in df._jdf.queryExecution().executedPlan().toString().splitlines() if "ReadSchema" in x)
+
+    from citeweave.plans import signatures
+
+    assert "embedding" not in read_schema(signatures.s2_signatures(spark, small_dir))
+    flat = read_schema(works.convert_works_snapshot(spark, small_dir))
+    assert flat and "authorships" not in flat and "concepts" not in flat
