@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
-from invented import invented_text
+from llm.invented import invented_text
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, fingerprint string, id int, label string"
 

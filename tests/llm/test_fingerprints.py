@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
-from invented import invented_text
+from llm.invented import invented_text
 from pyspark.sql import functions as F
 
 from citeweave.llm import fingerprints as fp

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import xxhash
-from invented import invented_text
+from llm.invented import invented_text
 
 from citeweave.llm import near_duplicates as nd
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from invented import invented_text
+from llm.invented import invented_text
 
 from citeweave.llm import passages
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from invented import invented_text
+from llm.invented import invented_text
 from pyspark.sql import functions as F
 
 from citeweave.llm import tokens
