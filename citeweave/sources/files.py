@@ -87,13 +87,13 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", n_files
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True, single_file: bool = False) -> None:
     """Delimited export; ``single_file`` funnels the rows through one task and is meant for small results."""
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode("overwrite").option("sep", sep).option("header", header).csv(path)
 
 
 def write_json(df: DataFrame, path: str, partition_by: Sequence[str] = (), single_file: bool = False) -> None:
     """JSON lines, optionally one folder per value of ``partition_by``."""
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
