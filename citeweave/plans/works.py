@@ -18,6 +18,8 @@ from citeweave.functions.vectors import is_nonzero_vector
 from citeweave.operators.relational import best_per_key
 from citeweave.sources.tables import WORKS_SCHEMA, read_table
 
+# Publishers looked up by default, by the beginnings of their names.
+PUBLISHER_PREFIXES = ("jas", "mon", "gar")
 SEARCH_PHRASES = ("soil carbon", "neural lattice", "quantum flow")
 
 
@@ -70,6 +72,18 @@ def abstract_phrase_search(spark: SparkSession, folder: str, phrases: Sequence[s
     )
 
 
+def publisher_works(spark: SparkSession, folder: str, prefixes: Sequence[str] = PUBLISHER_PREFIXES) -> DataFrame:
+    """Current works whose publisher's name begins with any of ``prefixes`` (case and outer spaces aside)."""
+    works = read_works(spark, folder).select(
+        "id", "updated_date", F.col("host_venue.publisher").alias("publisher"), F.coalesce(F.col("abstract_inverted_index") != "{}", F.lit(False)).alias("has_abstract")
+    )
+    name = F.lower(F.trim("publisher"))
+    begins = F.lit(False)
+    for prefix in prefixes:
+        begins |= name.startswith(prefix.lower())
+    return current_works(works).filter(begins).select(bare_id("id").alias("work_id"), "publisher", "has_abstract")
+
+
 def works_with_multiple_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Current works with at least two persistent identifiers, one being a DOI."""
     cur = current_works(read_works(spark, folder).select("id", "ids", "updated_date"))

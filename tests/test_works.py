@@ -150,3 +150,17 @@ def test_scans_read_only_what_a_job_returns(spark, small_dir):
     assert "embedding" not in read_schema(signatures.s2_signatures(spark, small_dir))
     flat = read_schema(works.convert_works_snapshot(spark, small_dir))
     assert flat and "authorships" not in flat and "concepts" not in flat
+
+
+def test_publisher_works(spark, medium_dir):
+    latest = {}
+    for r in works.read_works(spark, medium_dir).select("id", "updated_date", "host_venue.publisher", "abstract_inverted_index").collect():
+        if r.id not in latest or r.updated_date > latest[r.id].updated_date:
+            latest[r.id] = r
+    want = {
+        (i.rsplit("/", 1)[1], r.publisher, r.abstract_inverted_index not in (None, "{}"))
+        for i, r in latest.items()
+        if (r.publisher or "").strip().lower().startswith(works.PUBLISHER_PREFIXES)
+    }
+    got = [tuple(r) for r in works.publisher_works(spark, medium_dir).collect()]
+    assert set(got) == want and len(got) == len(want) > 0
