@@ -30,7 +30,7 @@ from citeweave.streaming import jobs as streaming
 
 
 def _parquet(df, path):
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
 
 
 # job name -> (function of (spark, tables folder), writer of (DataFrame, output path))

@@ -70,7 +70,7 @@ def venue_topic_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_venue_topic_profile(df: DataFrame, path: str) -> None:
     """Export the profile as one comma-separated file with a header."""
-    df.repartition(1).write.mode("overwrite").option("header", True).csv(path)
+    df.repartition(1).write.option("header", True).csv(path)
 
 
 VENUE_TOPIC_PROFILE_SQL = """

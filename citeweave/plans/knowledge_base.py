@@ -156,7 +156,7 @@ def extract_organizations(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_organizations(df: DataFrame, path: str) -> None:
     """Organisations as JSON lines."""
-    df.write.mode("overwrite").json(path)
+    df.write.json(path)
 
 
 def extract_publishers_of(ents: DataFrame, countries: DataFrame, organizations: DataFrame) -> DataFrame:
@@ -357,4 +357,4 @@ def write_topic_aliases(df: DataFrame, path: str) -> None:
     """Comma-separated alias table with the aliases joined by '|'."""
     df.select("field_of_study_id", "display_name", F.array_join("aliases", "|").alias("aliases"), "n_aliases").coalesce(
         1
-    ).write.mode("overwrite").option("header", True).csv(path)
+    ).write.option("header", True).csv(path)

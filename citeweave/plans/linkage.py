@@ -220,7 +220,7 @@ def authorship_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_link_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
 
 
 # --------------------------------------------------------------------------- works ↔ second source
@@ -336,8 +336,8 @@ def link_publisher_authors(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_publisher_links(df: DataFrame, out_dir: str) -> None:
     """Write the links and, separately, the records that found no signature."""
-    df.write.mode("overwrite").parquet(os.path.join(out_dir, "links"))
-    df.filter(~F.col("matched")).select("record_id").write.mode("overwrite").parquet(os.path.join(out_dir, "unmatched"))
+    df.write.parquet(os.path.join(out_dir, "links"))
+    df.filter(~F.col("matched")).select("record_id").write.parquet(os.path.join(out_dir, "unmatched"))
 
 
 def person_id_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
@@ -448,4 +448,4 @@ def link_labelled_signatures_of(spark: SparkSession, folder: str, labelled: Data
 
 def write_labelled_links(df: DataFrame, path: str) -> None:
     """One JSON-lines folder per dataset."""
-    df.write.mode("overwrite").partitionBy("dataset").json(path)
+    df.write.partitionBy("dataset").json(path)

@@ -184,7 +184,7 @@ def openalex_signatures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_signatures(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
 
 
 # --------------------------------------------------------------------------- name agreement
@@ -315,5 +315,5 @@ FROM pa a JOIN pa b ON a.paper_id = b.paper_id AND a.author_id < b.author_id GRO
 
 def write_signature_table(df: DataFrame, out_dir: str, name: str) -> str:
     path = os.path.join(out_dir, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return path

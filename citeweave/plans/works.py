@@ -54,7 +54,7 @@ def convert_works_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_works_snapshot(df: DataFrame, path: str) -> None:
     """Write the flat works table as Parquet (the inverted index is not carried)."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
 
 
 def abstract_phrase_search(spark: SparkSession, folder: str, phrases: Sequence[str] = SEARCH_PHRASES) -> DataFrame:
@@ -270,4 +270,4 @@ def convert_s2_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_s2_snapshot(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)

@@ -88,13 +88,13 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", n_files
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True, single_file: bool = False) -> None:
     """Delimited export; ``single_file`` funnels the rows through one task and is meant for small results."""
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").option("sep", sep).option("header", header).csv(path)
+    out.write.option("sep", sep).option("header", header).csv(path)
 
 
 def write_json(df: DataFrame, path: str, partition_by: Sequence[str] = (), single_file: bool = False) -> None:
     """JSON lines, optionally one folder per value of ``partition_by``."""
     out = df.repartition(1) if single_file else df
-    writer = out.write.mode("overwrite")
+    writer = out.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
@@ -102,7 +102,7 @@ def write_json(df: DataFrame, path: str, partition_by: Sequence[str] = (), singl
 
 def write_bucketed(df: DataFrame, table: str, buckets: int, key: str, sort: Sequence[str] = (), path: str | None = None) -> None:
     """A bucketed, sorted table for repeated joins on ``key`` without a shuffle."""
-    writer = df.write.mode("overwrite").bucketBy(buckets, key)
+    writer = df.write.bucketBy(buckets, key)
     if sort:
         writer = writer.sortBy(*sort)
     if path:
@@ -124,5 +124,5 @@ def convert_snapshot(
         df = df.select(*columns)
     if dedupe_on:
         df = df.dropDuplicates(list(dedupe_on))
-    df.write.mode("overwrite").parquet(destination)
+    df.write.parquet(destination)
     return spark.read.parquet(destination)

@@ -3,13 +3,12 @@
 Every job follows the same exactly-once pattern:
 
 * the source is a file stream read with a declared schema;
-* de-duplication or "latest per key" runs as a streaming stateful operator,
-  so its state lives in the checkpoint and survives restarts;
-* each micro-batch is written with ``foreachBatch`` into its own
-  ``batch_id=N`` folder with overwrite, so a batch replayed after a failure
-  replaces its earlier partial output instead of adding to it (the file sink is
-  used where the output is a plain append);
-* the final table is a batch read of those folders, compacted where needed.
+* each micro-batch is reduced to the rows it needs and appended to its own
+  ``batch_id=N`` folder with ``foreachBatch`` (the file sink is used where the
+  output is a plain append);
+* the final table is a batch read of those folders that keeps one row per key,
+  so neither a row delivered twice nor a batch replayed after a failure counts
+  twice, and the stream keeps no state that grows with the keys seen.
 
 ``run_*`` functions take explicit source, output and checkpoint paths and
 return the started query; the two-argument functions run a job to completion
@@ -20,6 +19,7 @@ folder and return the resulting table.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,17 +60,17 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def _batch_writer(out_dir: str):
+def _batch_writer(out_dir: str, reduce: Callable[[DataFrame], DataFrame]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
+        reduce(batch).write.mode("append").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
 
     return write
 
 
-def _start(df: DataFrame, out_dir: str, checkpoint: str, output_mode: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(
-        _batch_writer(out_dir)
-    )
+def _start(
+    df: DataFrame, out_dir: str, checkpoint: str, available_now: bool, reduce: Callable[[DataFrame], DataFrame]
+) -> StreamingQuery:
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_batch_writer(out_dir, reduce))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 
@@ -112,7 +112,7 @@ def run_works_latest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Maintain the newest version per work id; each batch writes the ids it changed."""
+    """Maintain the newest version per work id; each batch writes the newest version it holds of each id."""
     works = read_stream(spark, source, WORKS_SCHEMA, max_files_per_trigger)
     rows = works.select(
         "id",
@@ -122,17 +122,16 @@ def run_works_latest(
         F.col("ids.mag").alias("mag_id"),
         F.coalesce(F.size("authorships"), F.lit(0)).alias("n_authors"),
     )
-    payload = F.struct("updated_date", "title", "is_retracted", "mag_id", "n_authors")
-    latest = rows.groupBy("id").agg(F.max_by(payload, F.struct("updated_date", "title", "mag_id")).alias("v"))
-    changes = latest.select("id", "v.*")
-    return _start(changes, out_dir, checkpoint, "update", available_now)
+    return _start(rows, out_dir, checkpoint, available_now, _newest)
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    return best_per_key(versions, ["id"], F.struct("updated_date", "title", "mag_id"), pick="max")
 
 
 def current_works_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current table: newest change per work id across all written batches."""
-    changes = read_batches(spark, out_dir, LATEST_SCHEMA)
-    latest = best_per_key(changes, ["id"], F.struct("updated_date", "title", "mag_id"), pick="max")
-    return latest.select(
+    return _newest(read_batches(spark, out_dir, LATEST_SCHEMA)).select(
         bare_id("id").alias("work_id"),
         F.col("updated_date").cast("timestamp").alias("updated_date"),
         "title",
@@ -189,14 +188,17 @@ def run_topic_link_counts(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Record each distinct (topic, paper) link once; counts are read from the recorded links."""
+    """Record the (topic, paper) links as they arrive; counts are read from the recorded links."""
     links = read_stream(spark, source, TOPIC_LINK_SCHEMA, max_files_per_trigger)
-    distinct_links = links.dropDuplicates(["field_of_study_id", "paper_id"])
-    return _start(distinct_links, out_dir, checkpoint, "append", available_now)
+    return _start(links, out_dir, checkpoint, available_now, _distinct_links)
+
+
+def _distinct_links(links: DataFrame) -> DataFrame:
+    return links.dropDuplicates(["field_of_study_id", "paper_id"])
 
 
 def topic_link_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    links = read_batches(spark, out_dir, TOPIC_LINK_SCHEMA)
+    links = _distinct_links(read_batches(spark, out_dir, TOPIC_LINK_SCHEMA))
     return links.groupBy("field_of_study_id").agg(
         F.count(F.lit(1)).alias("papers"), F.count_if(F.col("score") == 0).alias("zero_links")
     )
@@ -220,14 +222,14 @@ def run_daily_work_updates(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Record each distinct work version once with its UTC day; late versions keep their own day."""
+    """Record the work versions with their UTC day as they arrive; late versions keep their own day."""
     works = read_stream(spark, source, WORKS_SCHEMA, max_files_per_trigger)
-    versions = works.select("id", "updated_date").dropDuplicates(["id", "updated_date"])
-    return _start(versions.withColumn("day", F.to_date("updated_date")), out_dir, checkpoint, "append", available_now)
+    versions = works.select("id", "updated_date", F.to_date("updated_date").alias("day"))
+    return _start(versions, out_dir, checkpoint, available_now, DataFrame.distinct)
 
 
 def daily_work_updates_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    versions = read_batches(spark, out_dir, VERSION_SCHEMA)
+    versions = read_batches(spark, out_dir, VERSION_SCHEMA).distinct()
     return versions.groupBy("day").agg(F.count(F.lit(1)).alias("versions"), F.count_distinct("id").alias("works"))
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from citeweave.__main__ import JOBS, main
 
 
@@ -61,3 +64,8 @@ def test_json_and_alias_outputs(spark, small_dir, scratch_dir):
     assert main(["run", "merge_topic_aliases", "--tables", small_dir, "--out", out]) == 0
     rows = spark.read.option("header", True).csv(out).collect()
     assert rows and all("," not in (r.aliases or "") for r in rows)
+
+
+def test_an_existing_output_folder_is_left_alone(spark, small_dir, scratch_dir):
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        main(["run", "publisher_volumes", "--tables", small_dir, "--out", scratch_dir])

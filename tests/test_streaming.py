@@ -111,3 +111,14 @@ def test_empty_source_gives_empty_tables(spark, scratch_dir):
 
 def test_table_folder_streams(spark, medium_dir):
     assert jobs.stream_topic_link_counts(spark, medium_dir).count() > 0
+
+
+def test_replayed_batch_counts_once(spark, medium_dir, scratch_dir):
+    """A batch written again after a failure leaves the counts as they were."""
+    out = os.path.join(scratch_dir, "links")
+    links = spark.read.schema(jobs.TOPIC_LINK_SCHEMA).parquet(os.path.join(medium_dir, "paper_topics.parquet"))
+    write = jobs._batch_writer(out, jobs._distinct_links)
+    write(links, 0)
+    once = sorted(jobs.topic_link_counts_table(spark, out).collect())
+    write(links, 0)
+    assert sorted(jobs.topic_link_counts_table(spark, out).collect()) == once
