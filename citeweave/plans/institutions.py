@@ -1,5 +1,6 @@
 """Institution registry jobs: typed ingest, candidate pairs, watch lists,
-match-and-merge of GRID/Ringgold/MAG rows and resolver evaluation.
+match-and-merge of GRID/Ringgold/MAG rows, external ids, affiliation texts and
+resolver evaluation.
 
 Array-overlap conditions are turned into equi-joins by exploding the more
 selective key (web address or wiki page) and joining on (country, key); the
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from citeweave.functions.arrays import jaccard_typed, split_list, url_keys
 from citeweave.functions.ids import composite_id
 from citeweave.operators.pairs import blocked_pairs
-from citeweave.session import cut_lineage
+from citeweave.plans.knowledge_base import extract_organizations
+from citeweave.session import cut_lineage, work_dir
 from citeweave.sources.tables import read_table
 
 # Default watch list: registry ids, exact acronyms and lower-case name fragments.
@@ -135,84 +137,206 @@ def institution_watchlist(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- match and merge
 
+ID_LISTS = ("wiki_ids", "isni_ids", "ror_ids", "fundref_ids")
 MERGED_ARRAYS = ("names", "acronyms", "url_keys", "wiki_pages", "parent_ringgold_ids", "source_aff_ids", "mag_ids")
 MERGED_SCALARS = ("mag_id", "grid_id", "ringgold_id", "name", "country_code", "longitude", "latitude")
 
 
 def _present(c: Column) -> Column:
-    return c.isNotNull() & (c.cast("string") != "")
-
-
-def _merge_pass(rows: DataFrame, preferred: Column, other: Column, use_wiki: bool) -> DataFrame:
-    """Merge mutual-best (preferred, other) pairs; every input row ends in exactly one output row."""
-    cands = candidate_pairs_of(rows, use_wiki=use_wiki)
-    side = rows.select("aff_id", preferred.alias("is_pref"), other.alias("is_other"))
-    sa = side.select(F.col("aff_id").alias("aff_a"), F.col("is_pref").alias("pa"), F.col("is_other").alias("oa"))
-    sb = side.select(F.col("aff_id").alias("aff_b"), F.col("is_pref").alias("pb"), F.col("is_other").alias("ob"))
-    c = cands.join(sa, "aff_a").join(sb, "aff_b")
-    oriented = c.filter(F.col("pa") & F.col("ob")).select(
-        F.col("aff_a").alias("pref"), F.col("aff_b").alias("oth"), "score"
-    ).unionByName(c.filter(F.col("pb") & F.col("oa")).select(F.col("aff_b").alias("pref"), F.col("aff_a").alias("oth"), "score"))
-    oriented = oriented.filter(F.col("pref") != F.col("oth"))
-    best_for_pref = oriented.groupBy("pref").agg(
-        F.max_by(F.col("oth"), F.struct(F.col("score"), F.lit(0) - F.hash("oth"), F.col("oth"))).alias("oth")
+    return c.isNotNull() & ~c.cast("string").isin("", "0")
+
+
+def _oriented_pairs(rows: DataFrame, preferred: Column, other: Column, use_wiki: bool) -> DataFrame:
+    """Candidate pairs of a preferred row ``pref`` and a row ``oth`` that it may absorb, with their score."""
+    sides = rows.select("aff_id", preferred.alias("is_pref"), other.alias("is_other"))
+    pairs = candidate_pairs_of(rows.join(sides.filter("is_pref or is_other"), "aff_id", "left_semi"), use_wiki)
+    a, b = (sides.select(F.col("aff_id").alias(f"aff_{x}"), F.col("is_pref").alias(f"p{x}"), F.col("is_other").alias(f"o{x}")) for x in "ab")
+    # no row is on both sides, so a pair has one orientation at most
+    return pairs.join(a, "aff_a").join(b, "aff_b").filter("(pa and ob) or (pb and oa)").select(
+        F.when(F.col("pa"), F.col("aff_a")).otherwise(F.col("aff_b")).alias("pref"),
+        F.when(F.col("pa"), F.col("aff_b")).otherwise(F.col("aff_a")).alias("oth"),
+        F.round("score", 9).alias("score"),
     )
-    best_for_other = oriented.groupBy("oth").agg(
-        F.max_by(F.col("pref"), F.struct(F.col("score"), F.lit(0) - F.hash("pref"), F.col("pref"))).alias("pref")
-    )
-    mutual = best_for_pref.join(best_for_other, ["pref", "oth"])
 
-    p = rows.alias("p")
-    o = rows.alias("o")
-    merged = mutual.join(p, F.col("pref") == F.col("p.aff_id")).join(
-        o, F.col("oth") == F.col("o.aff_id")
+
+def _mutual_best(pairs: DataFrame) -> DataFrame:
+    """Pairs in which each row is the other's best: greatest score, then least id."""
+    for_pref = pairs.groupBy("pref").agg(F.min_by("oth", F.struct(-F.col("score"), F.col("oth"))).alias("oth"))
+    for_oth = pairs.groupBy("oth").agg(F.min_by("pref", F.struct(-F.col("score"), F.col("pref"))).alias("pref"))
+    return for_pref.join(for_oth, ["pref", "oth"])
+
+
+def _merged(rows: DataFrame, mutual: DataFrame) -> DataFrame:
+    """``rows`` with every pair of ``mutual`` united in one row, under the smaller id."""
+    joined = mutual.join(rows.alias("p"), F.col("pref") == F.col("p.aff_id")).join(rows.alias("o"), F.col("oth") == F.col("o.aff_id"))
+    scalars = [F.when(_present(F.col(f"p.{c}")), F.col(f"p.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in MERGED_SCALARS]
+    # both raw names stay among the names, so the united row matches whatever either row did
+    names = F.filter(F.array(*[F.lower(F.trim(f"{side}.name")) for side in "po"]), lambda x: x.isNotNull())
+    lists = [c for c in (*MERGED_ARRAYS, *ID_LISTS) if c in rows.columns]
+    arrays = [F.array_distinct(F.concat(f"p.{c}", f"o.{c}", *([names] if c == "names" else []))).alias(c) for c in lists]
+    united = joined.select(
+        F.least("pref", "oth").alias("aff_id"), *scalars, *arrays, (F.col("p.joined_rows") + F.col("o.joined_rows")).alias("joined_rows")
     )
-    scalars = [
-        F.when(_present(F.col(f"p.{s}")), F.col(f"p.{s}")).otherwise(F.col(f"o.{s}")).alias(s) for s in MERGED_SCALARS
-    ]
-    arrays = [F.array_distinct(F.concat(F.col(f"p.{a}"), F.col(f"o.{a}"))).alias(a) for a in MERGED_ARRAYS]
-    merged_rows = merged.select(*scalars, *arrays).withColumn(
-        "aff_id", composite_id(F.col("mag_id"), F.col("grid_id"), F.col("ringgold_id"))
+    used = mutual.select(F.explode(F.array("pref", "oth")).alias("aff_id"))
+    return rows.join(used, "aff_id", "left_anti").unionByName(united)
+
+
+def _run_pass(rows: DataFrame, preferred: Column, other: Column, use_wiki: bool) -> tuple[DataFrame, dict[str, int]]:
+    """Merge mutual best pairs until no candidate pair is left, and count the work of the pass."""
+    rows = cut_lineage(rows.withColumn("joined_rows", F.lit(1).cast("long")))
+    report = {"rows_before": rows.count()}
+    while True:
+        pairs = cut_lineage(_oriented_pairs(rows, preferred, other, use_wiki))
+        mutual = cut_lineage(_mutual_best(pairs))
+        found = mutual.count()
+        if "candidate_pairs" not in report:
+            report |= {"candidate_pairs": pairs.count(), "mutual_best_pairs": found}
+        if not found:
+            break
+        rows = cut_lineage(_merged(rows, mutual))
+    ends = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.when(F.col("joined_rows") > 1, F.col("joined_rows"))), F.lit(0))).first()
+    return rows.drop("joined_rows"), report | {"rows_after": ends[0], "rows_merged": ends[1]}
+
+
+def merge_passes(rows: DataFrame) -> tuple[DataFrame, list[dict[str, int]]]:
+    """The merged registry rows and the counts of each pass.
+
+    First GRID rows without a Ringgold id absorb rows without a GRID id that share a
+    name and a web address; then rows with only a MAG id absorb rows without one that
+    share a name and a web address or wiki page.  Every input row ends in exactly one
+    output row.  ``rows`` may carry the id lists of ID_LISTS, which are united too.
+    """
+    merged = rows.select(
+        "aff_id",
+        *MERGED_SCALARS,
+        *[c for c in (*MERGED_ARRAYS, *ID_LISTS) if c in rows.columns],
+        F.array("aff_id").alias("source_aff_ids"),
+        F.filter(F.array("mag_id"), _present).alias("mag_ids"),
     )
-    used = mutual.select(F.col("pref").alias("aff_id")).unionByName(mutual.select(F.col("oth").alias("aff_id")))
-    untouched = rows.join(used, "aff_id", "left_anti")
-    return untouched.unionByName(merged_rows.select(*untouched.columns))
+    mag, grid, ringgold = (_present(F.col(c)) for c in ("mag_id", "grid_id", "ringgold_id"))
+    # preferred rows, the rows they may absorb, and whether a shared wiki page links them as well
+    passes = ((grid & ~ringgold, ~grid, False), (mag & ~grid & ~ringgold, ~mag, True))
+    reports = []
+    for rule in passes:
+        merged, report = _run_pass(merged, *rule)
+        reports.append(report)
+    return merged, reports
 
 
 def merge_institutions_of(rows: DataFrame) -> DataFrame:
-    """Two match-and-merge passes: GRID-without-Ringgold rows absorb a GRID-less partner
-    (shared name and URL); then MAG-only rows absorb a MAG-less partner (shared name and URL or wiki page).
-    Only mutual best matches merge, so no row is copied into two organisations."""
-    base = rows.select(
+    """One row per organisation, with an id composed of its MAG, GRID and Ringgold ids."""
+    merged, _ = merge_passes(rows)
+    composed = composite_id(*[F.when(_present(F.col(c)), F.col(c)) for c in ("mag_id", "grid_id", "ringgold_id")])
+    return merged.withColumns(
+        {
+            "aff_id": F.when(F.size("source_aff_ids") > 1, composed).otherwise(F.col("aff_id")),
+            "source_aff_ids": F.array_sort("source_aff_ids"),
+        }
+    )
+
+
+def merge_institutions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per organisation after merging overlapping registry rows, with all ids that any of them had."""
+    institutions = read_table(spark, folder, "institutions")
+    ids = institutions.select("aff_id", *[split_list(c).alias(c) for c in ID_LISTS])
+    return merge_institutions_of(registry_rows(institutions).join(ids, "aff_id"))
+
+
+def institution_merge_report(spark: SparkSession, folder: str) -> DataFrame:
+    """For each pass of the institution merge: candidate pairs, mutual best pairs, and rows before, merged and after."""
+    _, reports = merge_passes(ingest_institution_registry(spark, folder))
+    columns = ("candidate_pairs", "mutual_best_pairs", "rows_before", "rows_merged", "rows_after")
+    return spark.createDataFrame(
+        [(i, *[report[c] for c in columns]) for i, report in enumerate(reports, 1)], "pass int, " + ", ".join(f"{c} bigint" for c in columns)
+    )
+
+
+# --------------------------------------------------------------------------- external ids and affiliation texts
+
+# Registry column and knowledge-base column of each kind of id; the first four identify an organisation.
+EXTERNAL_IDS = {
+    "grid_ids": "grid_id",
+    "ringgold_ids": "ringgold_id",
+    "ror_ids": "ror_ids",
+    "mag_ids": "mag_id",
+    "isni_ids": "isni_ids",
+    "funder_ids": "fundref_ids",
+}
+IDENTIFYING = ("grid_ids", "ringgold_ids", "ror_ids", "mag_ids")
+
+
+def _clean_ids(ids: Column, kind: str) -> Column:
+    trimmed = F.transform(ids, lambda x: F.regexp_replace(x, r"\s+", "") if kind == "isni_ids" else F.trim(x))
+    return F.array_distinct(F.filter(trimmed, lambda x: x.isNotNull() & ~x.isin("", "0")))
+
+
+def enriched_ids(institutions: DataFrame, organizations: DataFrame) -> DataFrame:
+    """The external ids of each registry row, completed from the organisations that share one with it."""
+    kinds = ("wiki_ids", *EXTERNAL_IDS)
+    own = institutions.select(
         "aff_id",
-        *MERGED_SCALARS,
-        "names",
-        "acronyms",
-        "url_keys",
-        "wiki_pages",
-        "parent_ringgold_ids",
-        F.array("aff_id").alias("source_aff_ids"),
-        F.filter(F.array(F.col("mag_id")), lambda x: x.isNotNull()).alias("mag_ids"),
+        _clean_ids(split_list("wiki_ids"), "wiki_ids").alias("wiki_ids"),
+        *[_clean_ids(split_list(F.col(column).cast("string")), kind).alias(kind) for kind, column in EXTERNAL_IDS.items()],
     )
-    grid, ring, mag = F.col("grid_id"), F.col("ringgold_id"), F.col("mag_id")
-    # each pass reads its input several times; materialising the first pass keeps the second pass's plan small
-    first = cut_lineage(_merge_pass(base, _present(grid) & ~_present(ring), ~_present(grid), use_wiki=False))
-    second = _merge_pass(
-        first,
-        _present(mag) & ~_present(grid) & ~_present(ring),
-        ~_present(mag),
-        use_wiki=True,
+    known = organizations.select(
+        _clean_ids(F.array("id"), "wiki_ids").alias("wiki_ids"), *[_clean_ids(F.col(kind), kind).alias(kind) for kind in EXTERNAL_IDS]
+    ).filter(F.size("wiki_ids") > 0)
+
+    def tagged(kind: str) -> Column:
+        return F.transform(kind, lambda x: F.concat(F.lit(f"{kind}:"), x))
+
+    def keys() -> Column:
+        return F.explode(F.concat(tagged("wiki_ids"), *[tagged(kind) for kind in IDENTIFYING])).alias("key")
+
+    matches = own.select("aff_id", keys()).join(known.select(F.col("wiki_ids")[0].alias("org"), keys()), "key").select("aff_id", "org").distinct()
+    gained = matches.join(known.withColumn("org", F.col("wiki_ids")[0]), "org").select("aff_id", *kinds)
+    return own.unionByName(gained).groupBy("aff_id").agg(
+        *[F.array_sort(F.array_distinct(F.flatten(F.collect_set(kind)))).alias(kind) for kind in ("wiki_ids", "grid_ids", "ringgold_ids", "ror_ids", "isni_ids", "funder_ids", "mag_ids")]
     )
-    return second.select(
-        "aff_id", "mag_id", "grid_id", "ringgold_id", "name", "country_code", "longitude", "latitude",
-        "names", "acronyms", "url_keys", "wiki_pages", "parent_ringgold_ids", "mag_ids",
-        F.array_sort("source_aff_ids").alias("source_aff_ids"),
+
+
+def enrich_institution_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each registry row with every GRID, Ringgold, ROR, ISNI, funder, MAG and wiki id known for it."""
+    return enriched_ids(read_table(spark, folder, "institutions"), extract_organizations(spark, folder))
+
+
+def resolved_texts(texts: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add ``aff_ids`` to distinct affiliation texts (column ``original_affiliation``).
+
+    A registry row is found when one of its names equals the whole text or a piece of
+    it between commas and semicolons; case and outer spaces do not count.
+    """
+    names = _keys(registry).select("aff_id", F.explode("name_keys").alias("piece")).filter("piece != ''")
+    text = F.col("original_affiliation")
+    pieces = F.transform(F.array_append(F.split(text, "[,;]"), text), lambda x: F.lower(F.trim(x)))
+    found = (
+        texts.select("original_affiliation", F.explode(F.array_distinct(pieces)).alias("piece"))
+        .join(names, "piece")
+        .groupBy("original_affiliation")
+        .agg(F.array_sort(F.collect_set("aff_id")).alias("aff_ids"))
     )
+    return texts.join(found, "original_affiliation", "left").withColumn("aff_ids", F.coalesce("aff_ids", F.array().cast("array<string>")))
 
 
-def merge_institutions(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per organisation after merging overlapping registry rows."""
-    return merge_institutions_of(ingest_institution_registry(spark, folder))
+def unresolved_authorships(authorships: DataFrame) -> DataFrame:
+    """Authorships with an affiliation text but no institution id."""
+    return authorships.filter(F.col("affiliation_id").isNull() & (F.trim("original_affiliation") != ""))
+
+
+def write_resolved_authorships(spark: SparkSession, folder: str, out_dir: str) -> None:
+    """Write ``texts`` (each affiliation text with its count and registry ids) and ``authorships`` (with the ids found)."""
+    missing = unresolved_authorships(read_table(spark, folder, "paper_authors"))
+    texts = missing.groupBy("original_affiliation").agg(F.count(F.lit(1)).alias("authorships"))
+    resolved_texts(texts, ingest_institution_registry(spark, folder)).write.parquet(f"{out_dir}/texts")
+    found = spark.read.parquet(f"{out_dir}/texts").select("original_affiliation", "aff_ids")
+    missing.join(found, "original_affiliation").select(*missing.columns, "aff_ids").write.parquet(f"{out_dir}/authorships")
+
+
+def resolve_affiliations(spark: SparkSession, folder: str) -> DataFrame:
+    """Affiliation texts of authorships without an institution id, with the registry rows they name."""
+    out_dir = work_dir(spark, "affiliations")
+    write_resolved_authorships(spark, folder, out_dir)
+    return spark.read.parquet(f"{out_dir}/texts")
 
 
 # --------------------------------------------------------------------------- resolver evaluation

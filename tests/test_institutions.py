@@ -87,6 +87,120 @@ def test_merge_keeps_every_record_exactly_once(spark, folder):
     assert len({r.aff_id for r in merged if len(r.source_aff_ids) > 1}) == sum(1 for r in merged if len(r.source_aff_ids) > 1)
 
 
+def merge_counts(rows):
+    """Plain version of the two merge passes; returns the counts of each and the groups of source ids."""
+
+    def missing(v):
+        return v in (None, "", 0)
+
+    table = {}
+    for r in rows:
+        names = {x.strip().lower() for x in [*r.names, r.name] if x is not None}
+        table[r.aff_id] = {
+            "ids": [r.mag_id, r.grid_id, r.ringgold_id], "country": r.country_code, "names": names,
+            "urls": set(r.url_keys), "wikis": {w.lower() for w in r.wiki_pages}, "sources": {r.aff_id},
+        }
+    rules = [
+        (lambda m, g, r: not missing(g) and missing(r), lambda m, g, r: missing(g), False),
+        (lambda m, g, r: not missing(m) and missing(g) and missing(r), lambda m, g, r: missing(m), True),
+    ]
+    reports = []
+    for preferred, other, wiki in rules:
+        before, merged, first = len(table), {k: 1 for k in table}, None
+        while True:
+            pairs = []
+            for p, x in table.items():
+                for o, y in table.items():
+                    linked = x["urls"] & y["urls"] or (wiki and x["wikis"] & y["wikis"])
+                    if p != o and preferred(*x["ids"]) and other(*y["ids"]) and x["country"] is not None and x["country"] == y["country"] and x["names"] & y["names"] and linked:
+                        pairs.append((round(sum(jac(x[k], y[k]) for k in ("urls", "wikis", "names")), 9), p, o))
+            best_p = {p: min((-s, o) for s, q, o in pairs if q == p)[1] for _, p, _ in pairs}
+            best_o = {o: min((-s, p) for s, p, q in pairs if q == o)[1] for _, _, o in pairs}
+            mutual = [(p, o) for p, o in best_p.items() if best_o[o] == p]
+            first = first or (len(pairs), len(mutual))
+            if not mutual:
+                break
+            for p, o in mutual:
+                x, y = table.pop(p), table.pop(o)
+                row = {k: x[k] | y[k] for k in ("names", "urls", "wikis", "sources")}
+                table[min(p, o)] = row | {"country": x["country"], "ids": [b if missing(a) else a for a, b in zip(x["ids"], y["ids"])]}
+                merged[min(p, o)] = merged.pop(p) + merged.pop(o)
+        reports.append((*first, before, sum(n for n in merged.values() if n > 1), len(table)))
+    return reports, {frozenset(r["sources"]) for r in table.values()}
+
+
+def test_merge_and_its_report_match_plain_version(spark, folder):
+    reports, groups = merge_counts(inst.ingest_institution_registry(spark, folder).collect())
+    got = inst.institution_merge_report(spark, folder).orderBy("pass").collect()
+    assert [tuple(r)[1:] for r in got] == reports
+    merged = inst.merge_institutions(spark, folder).collect()
+    assert {frozenset(r.source_aff_ids) for r in merged} == groups
+    ids = {r["aff_id"]: r for r in load(folder)}
+    for r in merged:
+        for column in inst.ID_LISTS:
+            assert set(r[column]) == {x for source in r.source_aff_ids for x in split(ids[source][column])}
+
+
+REGISTRY_ROW = (
+    "aff_id string, mag_id bigint, grid_id string, ringgold_id string, name string, names array<string>, "
+    "acronyms array<string>, url_keys array<string>, wiki_pages array<string>, country_code string, "
+    "longitude double, latitude double, parent_ringgold_ids array<string>"
+)
+
+
+def test_a_row_whose_best_partner_is_taken_merges_with_the_next(spark):
+    # made-up registry rows: two GRID rows compete for one Ringgold row, and a second one is free
+    def row(aff_id, grid, ring, urls):
+        return (aff_id, None, grid, ring, "Uni", ["uni"], [], urls, [], "XA", None, None, [])
+
+    rows = spark.createDataFrame(
+        [row("a", "g1", None, ["u1", "u2"]), row("b", "g2", None, ["u1", "u3"]), row("c", None, "r1", ["u1"]), row("d", None, "r2", ["u3", "u4", "u5"])],
+        REGISTRY_ROW,
+    )
+    assert {tuple(r.source_aff_ids) for r in inst.merge_institutions_of(rows).collect()} == {("a", "c"), ("b", "d")}
+
+
+def test_external_ids_match_plain_version(spark, folder):
+    kinds = {"grid_ids": "grid_id", "ringgold_ids": "ringgold_id", "ror_ids": "ror_ids", "mag_ids": "mag_id", "isni_ids": "isni_ids", "funder_ids": "fundref_ids"}
+
+    def clean(values, kind):
+        values = ["".join(v.split()) if kind == "isni_ids" else v.strip() for v in values if v is not None]
+        return {v for v in values if v not in ("", "0")}
+
+    orgs = [({"wiki_ids": {o.id}} | {k: clean(o[k] or [], k) for k in kinds}) for o in inst.extract_organizations(spark, folder).collect()]
+    got = {r.aff_id: r for r in inst.enrich_institution_ids(spark, folder).collect()}
+    rows = load(folder)
+    assert len(got) == len(rows)
+    gained = 0
+    for r in rows:
+        own = {k: clean(split(None if r[c] is None else str(r[c])), k) for k, c in (kinds | {"wiki_ids": "wiki_ids"}).items()}
+        want = {k: set(v) for k, v in own.items()}
+        for org in orgs:
+            if any(own[k] & org[k] for k in ("wiki_ids", "grid_ids", "ringgold_ids", "ror_ids", "mag_ids")):
+                want = {k: v | org[k] for k, v in want.items()}
+        gained += want != own
+        assert {k: list(got[r["aff_id"]][k]) for k in want} == {k: sorted(v) for k, v in want.items()}
+    assert gained
+
+
+def test_resolved_affiliations_match_plain_version(spark, folder):
+    from collections import Counter
+
+    names = {}
+    for r in inst.ingest_institution_registry(spark, folder).collect():
+        for name in {x.strip(" ").lower() for x in [*r.names, r.name] if x}:
+            names.setdefault(name, set()).add(r.aff_id)
+    names.pop("", None)
+    rows = pq.read_table(os.path.join(folder, "paper_authors.parquet")).to_pylist()
+    texts = Counter(r["original_affiliation"] for r in rows if r["affiliation_id"] is None and (r["original_affiliation"] or "").strip(" "))
+    want = {}
+    for text, n in texts.items():
+        pieces = {p.strip(" ").lower() for p in [text, *re.split("[,;]", text)]}
+        want[text] = (n, sorted(set().union(*[names.get(p, set()) for p in pieces])))
+    got = {r.original_affiliation: (r.authorships, list(r.aff_ids)) for r in inst.resolve_affiliations(spark, folder).collect()}
+    assert got == want and any(ids for _, ids in want.values())
+
+
 def test_merge_prefers_the_preferred_side(spark):
     # made-up registry rows: a GRID-only row and a Ringgold-only row of one organisation, and a bystander
     rows = spark.createDataFrame(
@@ -95,9 +209,7 @@ def test_merge_prefers_the_preferred_side(spark):
             ("__r1", None, None, "r1", "University A", ["uni a"], [], ["uni-a.test"], [], "XA", None, None, ["p9"]),
             ("__r2", None, None, "r2", "Other", ["other"], [], ["other.test"], [], "XA", None, None, []),
         ],
-        "aff_id string, mag_id bigint, grid_id string, ringgold_id string, name string, names array<string>, "
-        "acronyms array<string>, url_keys array<string>, wiki_pages array<string>, country_code string, "
-        "longitude double, latitude double, parent_ringgold_ids array<string>",
+        REGISTRY_ROW,
     )
     got = {r.aff_id: r for r in inst.merge_institutions_of(rows).collect()}
     assert set(got) == {"_g1_r1", "__r2"}
