@@ -16,6 +16,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from citeweave.plans import (
+    authors,
+    catalogue,
     corpus,
     disambiguation,
     embeddings,
@@ -94,6 +96,12 @@ JOBS = {
     "institution_candidate_pairs": (institutions.institution_candidate_pairs, _parquet),
     "institution_watchlist": (institutions.institution_watchlist, _parquet),
     "merge_institutions": (institutions.merge_institutions, _parquet),
+    "institution_merge_report": (institutions.institution_merge_report, _parquet),
+    "enrich_institution_ids": (institutions.enrich_institution_ids, _parquet),
+    "resolve_affiliations": (institutions.resolve_affiliations, _parquet),
+    "author_profiles": (authors.author_profiles, _parquet),
+    "unify_papers": (catalogue.unify_papers, _parquet),
+    "corpus_side_tables": (corpus.corpus_side_tables, _parquet),
     "extract_countries": (knowledge_base.extract_countries, _parquet),
     "extract_organizations": (knowledge_base.extract_organizations, knowledge_base.write_organizations),
     "extract_publishers": (knowledge_base.extract_publishers, _parquet),
@@ -114,6 +122,9 @@ MULTI_OUTPUT_JOBS = {
     "sample_graph": corpus.write_graph_sample,
     "expand_by_citations": corpus.write_expanded_corpus,
     "pair_features": disambiguation.write_pair_features,
+    "resolve_affiliations": institutions.write_resolved_authorships,
+    "unify_papers": catalogue.write_catalogue,
+    "corpus_side_tables": corpus.write_corpus_side_tables,
 }
 
 

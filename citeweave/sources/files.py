@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,44 @@ def read_table_files(spark: SparkSession, paths: str | Sequence[str], schema: T.
     )
 
 
+# How tabs, line feeds and carriage returns inside a value are written in escaped text; a backslash is doubled.
+ESCAPES = {"\\t": "\t", "\\n": "\n", "\\r": "\r"}
+
+
+def write_escaped_text(df: DataFrame, path: str) -> None:
+    """Headerless tab-separated text that keeps every character of a value; null is written as ''."""
+
+    def field(name: str) -> Column:
+        value = F.replace(F.coalesce(F.col(name).cast("string"), F.lit("")), F.lit("\\"), F.lit("\\\\"))
+        for written, meant in ESCAPES.items():
+            value = F.replace(value, F.lit(meant), F.lit(written))
+        return value
+
+    df.select(F.concat_ws("\t", *map(field, df.columns)).alias("value")).write.option("lineSep", "\n").text(path)
+
+
+def read_escaped_text(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """What ``write_escaped_text`` wrote, with a declared schema; '' is null, and so is a value that its type cannot hold."""
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
+    fields = F.split("value", "\t", -1)
+
+    def value(i: int) -> Column:
+        # between doubled backslashes every backslash begins an escape
+        parts = F.split(F.get(fields, F.lit(i)), r"\\\\", -1)
+
+        def meant(part: Column) -> Column:
+            for written, char in ESCAPES.items():
+                part = F.replace(part, F.lit(written), F.lit(char))
+            return part
+
+        text = F.array_join(F.transform(parts, meant), "\\")
+        return F.when(text != "", text)
+
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(*[value(i).try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema)])
+
+
 def read_delimited(
     spark: SparkSession, path: str, sep: str = ",", header: bool = True, schema: T.StructType | None = None
 ) -> DataFrame:

@@ -46,6 +46,22 @@ PAPERS_SCHEMA = T.StructType(
     ]
 )
 
+# Columns of the graph tables in the order of their delivered text files.
+GRAPH_SCHEMAS = {
+    "papers": PAPERS_SCHEMA,
+    "paper_authors": "paper_id bigint, author_id bigint, affiliation_id bigint, author_sequence_number int, original_author string, original_affiliation string",
+    "paper_refs": "paper_id bigint, paper_reference_id bigint",
+    "paper_topics": "paper_id bigint, field_of_study_id bigint, score double",
+    "abstracts": "paper_id bigint, abstract_text string",
+    "topics": "field_of_study_id bigint, mag_rank int, normalized_name string, display_name string, level int, paper_count bigint, "
+    "wiki_page string, wiki_aliases string, umls_aliases string, created_date date",
+    "venues": "venue_id bigint, venue_type string, mag_rank int, normalized_name string, display_name string, issn string, publisher string, "
+    "webpage string, paper_count bigint, created_date date",
+    "institutions": "aff_id string, mag_id bigint, grid_id string, ringgold_id string, wiki_ids string, isni_ids string, ror_ids string, "
+    "fundref_ids string, name string, normalized_names string, acronyms string, urls string, wiki_page_urls string, email string, city string, "
+    "country_code string, longitude double, latitude double, paper_count bigint, parent_ringgold_ids string",
+}
+
 _INSTITUTION = T.StructType(
     [
         T.StructField("id", T.StringType()),

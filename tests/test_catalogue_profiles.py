@@ -10,6 +10,7 @@ import pytest
 from conftest import assert_matches_sql
 
 from citeweave.plans import authors, catalogue, corpus
+from citeweave.sources import files
 
 
 @pytest.fixture(scope="module", params=["medium", "odd"])
@@ -100,3 +101,13 @@ def test_corpus_side_tables_match_plain_version(spark, folder):
     rows = corpus.corpus_side_tables(spark, folder).collect()
     assert len(rows) == len(want)
     assert {(r.paper_id, r.kind, r.linked_id): (r.label, r.score) for r in rows} == want
+
+
+def test_escaped_text_keeps_every_character(spark, scratch_dir):
+    # made-up texts with the characters that the format uses itself
+    texts = ["a\tb", "line\nfeed", "cr\r\n", "back\\slash", "\\t", "\\\\t\\", '"quoted"', " é\u2028 ", "\\\n", None, "", "\x00"]
+    schema = "id int, text string, score double, day date"
+    df = spark.createDataFrame([(i, t, i / 3, None) for i, t in enumerate(texts)] + [(None, None, None, None)], schema)
+    files.write_escaped_text(df, os.path.join(scratch_dir, "text"))
+    got = files.read_escaped_text(spark, os.path.join(scratch_dir, "text"), schema).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted([(i, t or None, i / 3, None) for i, t in enumerate(texts)] + [(None,) * 4], key=repr)

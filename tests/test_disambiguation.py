@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from citeweave.operators.pairs import blocked_pairs
@@ -120,6 +121,8 @@ def test_pair_model_beats_majority_on_held_out_pairs(spark, medium_dir):
     majority = max(stats.pos, 1 - stats.pos)
     assert stats.acc >= majority
     assert not math.isnan(stats.acc)
+    area = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(holdout))
+    assert area > 0.6
 
 
 def test_external_predictor_scores_every_pair(spark, small_dir):
