@@ -45,11 +45,19 @@ def works_signature_table(spark: SparkSession, folder: str) -> DataFrame:
     return cut_lineage(openalex_signatures(spark, folder))
 
 
-def _prefilter(rule: str, short_eq: Column, lev: Column, sdx: Column) -> Column:
-    """Pairs that could pass ``rule`` before Jaro-Winkler is known."""
-    if rule == "strict":
-        return short_eq | ((lev < 3) & sdx)
-    return short_eq | sdx | (lev < 4)
+def strict_matches(left: DataFrame, right: DataFrame, same_record: Column, a_norm: str, b_norm: str, a_short: str, b_short: str) -> DataFrame:
+    """Rows of ``left`` and ``right`` of the same record whose names agree by the strict rule.
+
+    Equal short names match at once; names that only sound alike are measured.  Both
+    are equi-joins on record and name, so the authors of a large paper spread over
+    tasks and are not paired with each other.
+    """
+    same_short = equal_short(a_short, b_short)
+    equal = left.join(right, same_record & (F.col(a_short) == F.col(b_short)) & same_short)
+    alike = left.join(right, same_record & (F.soundex(a_norm) == F.soundex(b_norm)) & soundex_equal(a_norm, b_norm) & ~same_short)
+    near = alike.withColumn("lev", levenshtein(a_norm, b_norm)).filter("lev < 3").withColumn("jw", jaro_winkler(a_norm, b_norm))
+    near = near.filter(NAME_RULES["strict"](F.lit(False), F.col("jw"), F.col("lev"), F.lit(True)))
+    return equal.unionByName(near.drop("lev", "jw"))
 
 
 def scored_candidates(
@@ -71,7 +79,8 @@ def scored_candidates(
         .withColumn("lev", levenshtein(a_norm, b_norm))
         .withColumn("sdx_equal", soundex_equal(a_norm, b_norm))
     )
-    cheap = _prefilter(rule, F.col("short_equal"), F.col("lev"), F.col("sdx_equal"))
+    # only these can pass once Jaro-Winkler is known
+    cheap = F.col("short_equal") | F.col("sdx_equal") | (F.col("lev") < 4)
     if extra_accept is not None:
         cheap = cheap | extra_accept
     scored = scored.filter(F.coalesce(cheap, F.lit(False))).withColumn("jw", jaro_winkler(a_norm, b_norm))
@@ -92,7 +101,7 @@ def link_mag_s2_of(mag: DataFrame, s2: DataFrame) -> DataFrame:
     """
     left = mag.select("paper_id", "author_id", F.col("norm_name").alias("m_norm"), F.col("short_name").alias("m_short"))
     right = s2.filter(F.col("mag_id").isNotNull()).select(
-        F.col("mag_id").alias("paper_id"),
+        "mag_id",
         "corpusid",
         "author_index",
         F.col("author_id").alias("s2_author_id"),
@@ -100,7 +109,7 @@ def link_mag_s2_of(mag: DataFrame, s2: DataFrame) -> DataFrame:
         F.col("norm_name").alias("s_norm"),
         F.col("short_name").alias("s_short"),
     )
-    cands = scored_candidates(left.join(right, "paper_id"), "m_norm", "s_norm", "m_short", "s_short", "strict")
+    cands = strict_matches(left, right, F.col("paper_id") == F.col("mag_id"), "m_norm", "s_norm", "m_short", "s_short")
     # candidates of one signature are few (the authors of one paper), so a per-signature window is cheap
     per_signature = Window.partitionBy("paper_id", "author_id")
     kept = (
@@ -151,8 +160,7 @@ def attach_orcid_of(mag: DataFrame, claims: DataFrame, s2_dois: DataFrame) -> Da
     ).filter(F.col("c_doi").isNotNull())
 
     def matches(signatures: DataFrame, doi_col: str) -> DataFrame:
-        pairs = signatures.join(c, signatures[doi_col] == c["c_doi"])
-        cands = scored_candidates(pairs, "m_norm", "c_norm", "m_short", "c_short", "strict")
+        cands = strict_matches(signatures, c, F.col(doi_col) == F.col("c_doi"), "m_norm", "c_norm", "m_short", "c_short")
         return cands.groupBy("paper_id", "author_id").agg(F.collect_set("orcid").alias("orcids"))
 
     first = cut_lineage(matches(sigs.filter(F.col("s_doi").isNotNull()), "s_doi").withColumn("via", F.lit("doi")))

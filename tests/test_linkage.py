@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from test_names import python_keys
 
 from citeweave.functions.similarity import jaro_winkler_value
@@ -171,3 +172,15 @@ def test_coauthor_pairs_law(spark, medium_dir):
     for r in load(medium_dir, "paper_authors"):
         per_paper[r["paper_id"]].add(r["author_id"])
     assert total == sum(len(a) * (len(a) - 1) // 2 for a in per_paper.values())
+
+
+def test_strict_matches_equal_all_pairs_checked(spark):
+    # made-up names: initials, spelling slips, equal sounds, empty and null names
+    names = ["ana karvel", "anna karvel", "ana karvell", "a karvel", "bo lind", "bo lynd", "bo", "", None, "élan or", "ana karvel"]
+    rows = [(1, i, n, n and n[0] + n.split()[-1]) for i, n in enumerate(names)] + [(2, 99, "ana karvel", "akarvel")]
+    left = spark.createDataFrame(rows, "r1 long, i long, a string, a_short string")
+    right = spark.createDataFrame(rows, "r2 long, j long, b string, b_short string")
+    got = linkage.strict_matches(left, right, F.col("r1") == F.col("r2"), "a", "b", "a_short", "b_short").select("r1", "i", "j").collect()
+    pairs = linkage.scored_candidates(left.join(right, F.col("r1") == F.col("r2")), "a", "b", "a_short", "b_short", "strict")
+    want = pairs.select("r1", "i", "j").collect()
+    assert sorted(got) == sorted(want) and len(want) > len(names)
