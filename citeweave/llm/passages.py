@@ -4,16 +4,18 @@ A passage inside a longer paragraph hardly changes the similarity of that paragr
 to others, so the paragraphs compared here are not lines: they begin wherever the text
 itself says so.  Every stretch of ``STRETCH`` words is represented by its MinHash, the
 least hash of the three-word shingles in it, and a paragraph of ``PARAGRAPH_WORDS``
-words begins at each shingle that represents a stretch.  Copies of a passage choose
-the same places wherever they stand, so two texts that share more than
-``STRETCH + PARAGRAPH_WORDS - 2`` words always share a whole paragraph.
+words lies around each shingle that represents a stretch.  It holds every stretch that
+the shingle can represent, so its own words alone decide that it is a paragraph: all
+copies of it are found, whatever stands around them, and two texts that share
+``3 * STRETCH`` words always share a whole paragraph.
 
 Paragraphs collide on a hash of all their words.  A second hash verifies the collision,
 which leaves no room for a lower similarity: in so short a paragraph, one changed word
 already takes five-word shingles below a Jaccard similarity of 0.8.  An edited passage
-is found by the paragraphs before and after the edit.  Overlapping paragraphs of a
+is found by the paragraphs before and after the edit, where it is long enough to have any.  Overlapping paragraphs of a
 document join to passages, and passages that share a paragraph form connected
-components, of which the first passage is the one to keep.
+components.  What can be removed is decided for each paragraph by itself: its first
+occurrence stays whole, and text covered only by later occurrences can go.
 """
 
 from __future__ import annotations
@@ -34,9 +36,9 @@ from citeweave.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STRETCH = 20
-PARAGRAPH_WORDS = 32
+STRETCH = 15
 ANCHOR_WORDS = 3
+PARAGRAPH_WORDS = 2 * (STRETCH - 1) + ANCHOR_WORDS
 
 
 def _runs(words: np.ndarray, at: np.ndarray, length: int, factor: int) -> np.ndarray:
@@ -55,20 +57,21 @@ def paragraphs_of(text: str | None) -> tuple[np.ndarray, ...]:
     if last < 0:
         return tuple(np.zeros(0, np.int64) for _ in range(4))
     shingles = _runs(words, np.arange(len(words) - ANCHOR_WORDS + 1), ANCHOR_WORDS, BASE)
-    stretches = np.lib.stride_tricks.sliding_window_view(shingles, min(STRETCH, len(shingles)))
-    at = np.unique(stretches.argmin(axis=1) + np.arange(len(stretches)))
-    at = at[at <= last]
+    stretches = np.lib.stride_tricks.sliding_window_view(shingles, STRETCH)
+    at = np.unique(stretches.argmin(axis=1) + np.arange(len(stretches))) - (STRETCH - 1)
+    at = at[(at >= 0) & (at <= last)]
     characters = np.cumsum((data & 0xC0) != 0x80)
     keys, checks = (_runs(words, at, PARAGRAPH_WORDS, f).view(np.int64) for f in (BASE, INVERSE))
     return characters[starts[at]] - 1, characters[ends[at + PARAGRAPH_WORDS - 1] - 1], keys, checks
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each passage that occurs in several documents.
+    """One row for each stretch of text that occurs in several documents.
 
     Columns: the id, ``start`` and ``end`` (characters, end exclusive), ``group_id`` and
     ``group_start`` (the first passage of its component, by id and place) and
-    ``removable``, false for that first passage.  Null, empty and short texts have no
+    ``removable``, true where every paragraph also stands in a stretch that is not
+    removable.  Null, empty and short texts have no
     passages, rows without an id are left out, and rows that repeat an id count as one
     document.
     """
@@ -83,29 +86,47 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id is not null")
     paragraphs = cut_lineage(texts.mapInPandas(cut, "id long, start int, end int, key long, check long"))
-    shared = paragraphs.groupBy("key", "check").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).filter("first_id < last_id")
-    repeats = paragraphs.join(shared.select("key", "check"), ["key", "check"]).distinct()
+    # the first occurrence of a paragraph is the copy that stays
+    shared = paragraphs.groupBy("key", "check").agg(F.min(F.struct("id", "start")).alias("first"), F.max("id").alias("last_id")).filter("first.id < last_id")
+    kept = (F.col("id") == F.col("first.id")) & (F.col("start") == F.col("first.start"))
+    repeats = paragraphs.join(shared, ["key", "check"]).select("id", "start", "end", "key", kept.cast("int").alias("kept")).distinct()
     # a passage begins where a repeated paragraph does not touch the ones before it
     before = Window.partitionBy("id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     begins = F.coalesce(F.col("start") > F.max("end").over(before), F.lit(True))
     upto = Window.partitionBy("id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, 0)
     placed = repeats.withColumn("begin", F.when(begins, F.col("start"))).withColumn("begin", F.max("begin").over(upto))
-    placed = cut_lineage(placed.select("id", "begin", "end", "key", F.xxhash64("id", "begin").alias("passage")))
-    passages = placed.groupBy("passage", "id", "begin").agg(F.max("end").alias("end"))
+    placed = cut_lineage(placed.select("id", "begin", "start", "end", "key", "kept", F.xxhash64("id", "begin").alias("passage")))
     # each passage is linked to one passage that shares the paragraph, not to all
     links = placed.select("key", F.col("passage").alias("src")).join(placed.groupBy("key").agg(F.min("passage").alias("dst")), "key")
-    groups = passages.join(connected_components(links), F.col("passage") == F.col("v"))
+    groups = _stretches(placed).join(connected_components(links), F.col("passage") == F.col("v"))
     first = groups.groupBy("label").agg(F.min(F.struct("id", "begin")).alias("first"))
     return groups.join(first, "label").select(
         F.col("id").alias(id_col),
-        F.col("begin").alias("start"),
+        "start",
         "end",
         F.col("first.id").alias("group_id"),
         F.col("first.begin").alias("group_start"),
-        ((F.col("id") != F.col("first.id")) | (F.col("begin") != F.col("first.begin"))).alias("removable"),
+        "removable",
     )
 
 
+def _stretches(placed: DataFrame) -> DataFrame:
+    """The passages, cut where text that stays meets text that can go.
+
+    Text stays where any paragraph with ``kept`` covers it, so each such paragraph stays whole.
+    """
+    edges = F.array(
+        F.struct(F.col("start").alias("at"), F.col("kept"), F.lit(1).alias("open")),
+        F.struct(F.col("end").alias("at"), (-F.col("kept")).alias("kept"), F.lit(-1).alias("open")),
+    )
+    steps = placed.select("passage", "id", "begin", F.inline(edges)).groupBy("passage", "id", "begin", "at").agg(F.sum("kept").alias("kept"), F.sum("open").alias("open"))
+    along = Window.partitionBy("passage", "id", "begin").orderBy("at")
+    removable = F.when(F.sum("kept").over(along) > 0, False).when(F.sum("open").over(along) > 0, True)
+    states = steps.select("passage", "id", "begin", F.col("at").alias("start"), removable.alias("removable"))
+    turns = states.withColumn("last", F.lag("removable").over(along.orderBy("start"))).filter(~F.col("removable").eqNullSafe(F.col("last")))
+    return turns.withColumn("end", F.lead("start").over(along.orderBy("start"))).filter("removable is not null").drop("last")
+
+
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of the documents that other documents repeat."""
     return repeated_passages(read_table(spark, folder, "documents"))

@@ -47,3 +47,23 @@ def test_every_shared_run_of_51_words_shares_a_paragraph():
         a, b = ([*invented_text(rnd, rnd.randint(1, 60)).split(), *shared, *invented_text(rnd, rnd.randint(1, 60)).split()] for _ in range(2))
         keys = [set(passages.paragraphs_of(" ".join(x))[2].tolist()) for x in (a, b)]
         assert keys[0] & keys[1]
+
+
+def test_every_repeated_run_keeps_a_copy(spark):
+    rnd = random.Random(8)
+    whole = invented_text(rnd, 400).split()
+    # an excerpt, two full copies, a text that overlaps their end, and a later copy of that
+    texts = [whole[100:170], whole, whole, [*whole[300:], *invented_text(rnd, 90).split()]]
+    texts.append(texts[3])
+    rows = [(i, " ".join([*invented_text(rnd, 20).split(), *t])) for i, t in enumerate(texts)]
+    left = {i: t for i, t in rows}
+    removed = [r for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.removable]
+    for r in sorted(removed, key=lambda r: -r.start):
+        left[r.doc_id] = left[r.doc_id][: r.start] + " | " + left[r.doc_id][r.end :]
+
+    def runs(words):
+        return {tuple(words[i : i + 8]) for i in range(len(words) - 7)}
+
+    remaining = set().union(*(runs(t.split()) for t in left.values()))
+    assert all(runs(t) <= remaining for t in texts)
+    assert sum(len(t.split()) for t in left.values()) < 0.7 * sum(len(t.split()) for _, t in rows)
