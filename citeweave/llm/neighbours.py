@@ -8,9 +8,11 @@ the estimated chance that its neighbours lie there, until the chances add up to
 wanted success.  The candidates of all tables are merged and ranked by their exact
 inner product.
 
-The chance depends on how near a query's neighbours are.  That is estimated from a
-bounded sample of the rows, whose own nearest vectors are candidates as well; every
-row is indexed.
+The chance depends on how near a query's neighbours are, and they need not be alike: a
+few can be near-copies of the query and the others far from it.  A query's own buckets
+and a bounded sample of the rows therefore give first matches, and buckets are visited
+for the nearness of the best, of the last and of one between, and for near-copies.  The last of them is never
+nearer than the last true neighbour, so no neighbour lies farther out than expected.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ TABLES = 2
 CELL_WIDTH = 1.5
 # Chance, within each table, that a neighbour's bucket is visited; two tables miss about 2 % together.
 TABLE_SUCCESS = 0.86
+# Near-copies of a query lie together and are found or missed together; where that takes few buckets, the chance is raised to this.
+COPIES_SUCCESS = 0.98
+# Looked for around every query, also where the first matches show no near-copy.
+COPIES_NEARNESS = 0.95
 SAMPLE_ROWS = 2000
 # Vectors and queries that meet in one group at most.
 BLOCK_ROWS = 16384
@@ -71,31 +77,41 @@ class Projections:
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each vector in each table."""
-        cells = np.clip(np.floor(self._projected(vectors, False) / CELL_WIDTH), -REACH, REACH).astype(np.int64) + REACH
+        return self._numbered(self._projected(vectors, False))
+
+    def _numbered(self, projected: np.ndarray) -> np.ndarray:
+        cells = np.clip(np.floor(projected / CELL_WIDTH), -REACH, REACH).astype(np.int64) + REACH
         return cells @ (2 * REACH + 1) ** np.arange(cells.shape[2])
 
-    def probes(self, queries: np.ndarray, nearness: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """(query, table, place, bucket) in falling order of estimated success, up to TABLE_SUCCESS.
+    def own_buckets(self, queries: np.ndarray) -> np.ndarray:
+        """The bucket that each query itself falls into, in each table."""
+        return self._numbered(self._projected(queries, True))
+
+    def probes(self, queries: np.ndarray, nearness: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """(query, table, buckets) to visit besides the query's own, for a chance of TABLE_SUCCESS at each nearness.
 
-        ``nearness`` is the expected cosine of each query and its neighbours: given the
-        query's projection t, a neighbour's is normal with mean t * cosine.
+        ``nearness`` has a row of expected cosines of each query and its neighbours: given
+        the query's projection t, a neighbour's is normal with mean t * cosine.
         """
         at = self._projected(queries, True) - self.shifts
-        cosine = np.clip(nearness, 0.0, 0.999)[:, None]
+        own = self.own_buckets(queries)
         edges = np.concatenate([[-np.inf], np.arange(-REACH + 1, REACH + 1) * CELL_WIDTH, [np.inf]])
-        width = 2 * REACH + 1
         for table in range(TABLES):
-            chances = np.ones((len(queries), 1))
-            for f in range(at.shape[2]):
-                z = (edges[None, :] - self.shifts[table, f] - at[:, table, f, None] * cosine) / np.sqrt(1 - cosine * cosine)
-                cells = np.diff(_normal(np.clip(z, -30, 30)), axis=1)
-                chances = (cells[:, :, None] * chances[:, None, :]).reshape(len(queries), -1)
-            assert chances.shape[1] == width ** at.shape[2]
-            for q, row in enumerate(chances):
-                order = np.argsort(-row)
-                enough = int(np.searchsorted(np.cumsum(row[order]), TABLE_SUCCESS)) + 1
-                for place, bucket in enumerate(order[:enough]):
-                    yield q, table, place, int(bucket)
+            for q in range(len(queries)):
+                visited = np.zeros((2 * REACH + 1) ** at.shape[2], dtype=bool)
+                few = 0
+                for cosine in np.unique(np.clip([*nearness[q], COPIES_NEARNESS], 0.0, 0.999)):
+                    z = (edges - self.shifts[table, :, None] - at[q, table, :, None] * cosine) / np.sqrt(1 - cosine * cosine)
+                    chances = np.ones(1)
+                    for cells in np.diff(_normal(np.clip(z, -30, 30)), axis=1):
+                        chances = (cells[:, None] * chances[None, :]).ravel()
+                    order = np.argsort(-chances)
+                    enough, ample = np.searchsorted(np.cumsum(chances[order]), [TABLE_SUCCESS, COPIES_SUCCESS]) + 1
+                    visited[order[: max(enough, min(ample, few))]] = True
+                    few = few or enough // 4
+                visited[own[q, table]] = False
+                if visited.any():
+                    yield q, table, np.flatnonzero(visited)
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
@@ -148,7 +164,6 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
     sample_ids, at = np.unique([r.vec_id for r in drawn], return_index=True)
     sample = np.array([drawn[i].v for i in at], dtype=np.float64)
     hashes = Projections(stats["length"], -(-int(stats["n"]).bit_length() // 4), stats["longest"])
-    rank = max(1, round(k * len(sample_ids) / stats["n"]))
 
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -157,22 +172,23 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
                 for table in range(TABLES):
                     yield pd.DataFrame({"table": table, "bucket": buckets[:, table], "vec_id": batch["vec_id"], "v": batch["v"]})
 
+    def entered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                own = hashes.own_buckets(_matrix(batch["v"]))
+                for table in range(TABLES):
+                    yield pd.DataFrame({"table": table, "bucket": own[:, table], "vec_id": batch["vec_id"], "v": batch["v"], "least": -np.inf})
+
     def probed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 128):
                 part = batch.iloc[start : start + 128]
-                vectors, ids = _matrix(part["v"]), part["vec_id"].to_numpy()
-                near = best_matches(ids, vectors, sample_ids, sample, k, np.full(len(part), -np.inf))
-                groups = {i: s["score"].to_numpy() for i, s in near.groupby("query_id")}
-                reached = [groups.get(i, np.zeros(0)) for i in ids]
-                least = np.array([s[k - 1] if len(s) == k else -np.inf for s in reached])
+                vectors = _matrix(part["v"])
                 lengths = np.linalg.norm(vectors, axis=1) * stats["longest"]
-                nearness = np.array([s[min(rank, len(s)) - 1] if len(s) else 0.0 for s in reached]) / lengths
-                visits = pd.DataFrame(hashes.probes(vectors, nearness), columns=["q", "table", "place", "bucket"])
-                q = visits["q"].to_numpy()
-                yield pd.DataFrame(
-                    {"table": visits["table"], "bucket": visits["bucket"], "place": visits["place"], "vec_id": ids[q], "v": part["v"].to_numpy()[q], "least": least[q]}
-                )
+                nearness = part[["best", "middle", "bar"]].fillna(0.0).to_numpy() / lengths[:, None]
+                for q, table, buckets in hashes.probes(vectors, nearness):
+                    row = part.iloc[q]
+                    yield pd.DataFrame({"table": table, "bucket": buckets, "vec_id": row["vec_id"], "v": [row["v"]] * len(buckets), "least": row["bar"]})
 
     def sampled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -186,19 +202,20 @@ def nearest_vectors(rows: DataFrame, queries: DataFrame, k: int = 20) -> DataFra
 
     queries = queries.dropDuplicates(["vec_id"])
     index = cut_lineage(rows.mapInPandas(indexed, "table int, bucket long, vec_id long, v array<double>"))
-    visits = cut_lineage(queries.mapInPandas(probed, "table int, bucket long, place int, vec_id long, v array<double>, least double"))
+    visit = "table int, bucket long, vec_id long, v array<double>, least double"
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
     def ranked(matches: DataFrame) -> DataFrame:
         merged = matches.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         return merged.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
-    # the likeliest buckets come first: later ones only return what beats the k-th match so far
-    early = _met(index, visits.filter("place = 0"), compared)
+    # a query's own buckets come first: later ones only return what beats the k-th match so far
+    early = _met(index, cut_lineage(queries.mapInPandas(entered, visit)), compared)
     early = cut_lineage(ranked(early.unionByName(queries.mapInPandas(sampled, MATCHES))))
-    bars = early.filter(F.col("rank") == k).select(F.col("query_id").alias("of"), F.col("score").alias("bar"))
-    rest = visits.filter("place > 0").join(bars, F.col("vec_id") == F.col("of"), "left")
-    late = _met(index, rest.withColumn("least", F.greatest("least", "bar")), compared)
+    places = {"best": 1, "middle": max(1, k // 4), "bar": k}
+    reached = early.groupBy(F.col("query_id").alias("vec_id")).agg(*[F.max(F.when(F.col("rank") == at, F.col("score"))).alias(name) for name, at in places.items()])
+    known = queries.join(reached, "vec_id", "left").withColumn("bar", F.coalesce("bar", F.lit(float("-inf"))))
+    late = _met(index, cut_lineage(known.mapInPandas(probed, visit)), compared)
     return ranked(late.unionByName(early.select("query_id", "vec_id", "score"))).select("query_id", "rank", "vec_id", "score")
 
 

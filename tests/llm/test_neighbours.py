@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from citeweave.llm import neighbours
 
@@ -44,3 +46,19 @@ def test_ties_and_unusable_vectors(spark):
     few = search(spark, [(0, [1.0, 2.0]), (1, [2.0, 1.0]), (2, [-1.0, 0.0])])
     assert few == {0: [(-4.0, 1), (1.0, 2)]}
     assert search(spark, []) == {} and search(spark, [(0, None)]) == {}
+
+
+@pytest.mark.parametrize("copies", [5, 10])
+def test_recall_beside_near_copies(spark, copies):
+    rng = np.random.default_rng(11)
+    vectors = np.repeat(rng.standard_normal((40_000 // copies, 64)), copies, axis=0) + 0.1 * rng.standard_normal((40_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(40_000), "embedding": list(vectors)}))
+    got = neighbours.nearest_vectors(rows, rows.filter("vec_id % 400 = 0")).groupBy("query_id").agg({"vec_id": "collect_set"}).collect()
+    assert len(got) == 100
+    shares = []
+    for query, found in got:
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        shares.append(len(set(found) & set(np.argsort(-scores)[:20].tolist())) / 20)
+    assert np.mean(shares) >= 0.95
