@@ -84,6 +84,10 @@ ANCHORS = ("licens", "permission", "copyright", "warrant", "rights reserved", "r
 # capitalised word; other line feeds only wrap it.
 SENTENCE_END = r"(?<=[.;:!?])\s+|\n(?=\s*\n|\s*(?:[0-9]+[.)]|[*-])\s|[A-Z][a-z])"
 
+# The line starts " * " of a block comment, each with the rest of the line before it; a match begins at the comment's
+# opening or where the last one ended, so list marks in other text stay.
+COMMENT_LINE = r"((?:/\*|(?!\A)\G)[^\n]*+\n)[\x20\t]*+\*(?!/)[\x20\t]?"
+
 
 def normalised(sentence: Column) -> Column:
     """Lower-cased words and numbers of a sentence, without list marks, comment signs and punctuation."""
@@ -98,7 +102,7 @@ def _plain(sentence: str) -> str:
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known licence sentences of a text, in their order."""
     known = F.create_map(*[F.lit(x) for name, forms in SENTENCES.items() for form in forms for x in (_plain(form), name)])
-    found = F.transform(F.split(text, SENTENCE_END, -1), lambda s: known[normalised(s)])
+    found = F.transform(F.split(F.regexp_replace(text, COMMENT_LINE, "$1"), SENTENCE_END, -1), lambda s: known[normalised(s)])
     lower = F.lower(text)
     anchored = F.lit(False)
     for anchor in ANCHORS:

@@ -44,3 +44,38 @@ def test_documents(spark, medium_dir, odd_documents, no_documents):
         for line, name in lines.items():
             assert (line in (r.text or "").split("\n")) == (name in got.get(r.doc_id, []))
     assert licences.find_licences(odd_documents).isEmpty() and licences.find_licences(no_documents).isEmpty()
+
+
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+
+
+def test_notices_in_block_comments(spark):
+    blocks = ["int a;\n/*\n" + "".join(f" * {line}".rstrip() + "\n" for line in text.split("\n")) + " */\nint b;" for text in (MIT, APACHE, GPL)]
+    got = found(spark, [*blocks, "* released under the MIT License\n* more"])
+    assert {i: r.licences for i, r in got.items()} == {0: ["MIT"], 1: ["Apache-2.0"], 2: ["GPL-3.0-or-later"], 3: ["MIT"]}
+    assert got[1].sentences == ["apache-2-reference", "apache-2-compliance", "apache-2-warranty"]
