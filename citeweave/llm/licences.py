@@ -54,6 +54,29 @@ SENTENCES = {
     "gpl-warranty": [
         "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;"
     ],
+    "gpl-terms": [
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation;"
+    ],
+    "gpl-2-only": [
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."
+    ],
+    "lgpl-terms": [
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation;"
+    ],
+    "lgpl-3-redistribution": [
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    ],
+    "version-2-or-later": ["either version 2 of the License, or (at your option) any later version."],
+    "version-2.1-or-later": ["either version 2.1 of the License, or (at your option) any later version."],
+    "mpl-2-reference": ["This Source Code Form is subject to the terms of the Mozilla Public License, v."],
+    "isc-grant": [
+        f"Permission to use, copy, modify, {conjunction} distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."
+        for conjunction in ("and/or", "and")
+    ],
+    "cc0-dedication": [
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide."
+    ],
+    "unlicense-dedication": ["This is free and unencumbered software released into the public domain."],
     "cc-by-reference": ["Licensed under CC BY 4.0."],
     "cc-by-sa-reference": ["Licensed under CC BY-SA 4.0."],
     "cc-by-nc-reference": ["Licensed under CC BY-NC 4.0."],
@@ -68,6 +91,14 @@ RULES = [
     ("Apache-2.0", ["apache-2-reference", "apache-2-compliance", "apache-2-warranty"]),
     ("GPL-3.0-or-later", ["gpl-redistribution", "gpl-warranty"]),
     ("GPL-3.0-or-later", ["gpl-redistribution"]),
+    ("GPL-2.0-or-later", ["gpl-terms", "version-2-or-later"]),
+    ("GPL-2.0-only", ["gpl-2-only"]),
+    ("LGPL-2.1-or-later", ["lgpl-terms", "version-2.1-or-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-redistribution"]),
+    ("MPL-2.0", ["mpl-2-reference"]),
+    ("ISC", ["isc-grant"]),
+    ("CC0-1.0", ["cc0-dedication"]),
+    ("Unlicense", ["unlicense-dedication"]),
     ("Apache-2.0", ["apache-2-reference"]),
     ("MIT", ["mit-reference"]),
     ("GPL-3.0-only", ["gpl-3-reference"]),
@@ -78,11 +109,11 @@ RULES = [
 ]
 
 # Every known sentence holds one of these: texts without them need no splitting.
-ANCHORS = ("licens", "permission", "copyright", "warrant", "rights reserved", "redistribut")
+ANCHORS = ("licens", "permission", "copyright", "warrant", "rights reserved", "redistribut", "public domain")
 
 # A sentence ends at final punctuation before white space, and at a line feed before a blank line, a list mark or a
-# capitalised word; other line feeds only wrap it.
-SENTENCE_END = r"(?<=[.;:!?])\s+|\n(?=\s*\n|\s*(?:[0-9]+[.)]|[*-])\s|[A-Z][a-z])"
+# capitalised word, unless that goes on with a licence's name; other line feeds only wrap it.
+SENTENCE_END = r"(?<=[.;:!?])\s+|\n(?=\s*\n|\s*(?:[0-9]+[.)]|[*-])\s)|(?<!Public|GNU|Lesser|General| the)\n(?=[A-Z][a-z])"
 
 # The line starts " * " of a block comment, each with the rest of the line before it; a match begins at the comment's
 # opening or where the last one ended, so list marks in other text stay.

@@ -79,3 +79,18 @@ def test_notices_in_block_comments(spark):
     got = found(spark, [*blocks, "* released under the MIT License\n* more"])
     assert {i: r.licences for i, r in got.items()} == {0: ["MIT"], 1: ["Apache-2.0"], 2: ["GPL-3.0-or-later"], 3: ["MIT"]}
     assert got[1].sentences == ["apache-2-reference", "apache-2-compliance", "apache-2-warranty"]
+
+
+def test_notices_of_other_common_licences(spark):
+    gnu = "This is free software; you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as published by\nthe Free Software Foundation; either version {} of the License, or\n(at your option) any later version."
+    notices = {
+        "GPL-2.0-or-later": gnu.format("", "2"),
+        "LGPL-2.1-or-later": gnu.format("Lesser ", "2.1").replace("Public License", "Public\nLicense"),
+        "LGPL-3.0-or-later": gnu.format("Lesser ", "3").replace("Foundation;", "Foundation,"),
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        "CC0-1.0": "To the extent possible under law, the author(s) have dedicated all copyright\nand related and neighboring rights to this software to the public domain\nworldwide.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+    }
+    got = found(spark, list(notices.values()))
+    assert [got[i].licences if i in got else [] for i in range(len(notices))] == [[name] for name in notices]
