@@ -17,6 +17,7 @@ size of the corpus.
 from __future__ import annotations
 
 import sys
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -88,6 +89,15 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray
                 start = end
 
 
+def _packed(tables: list[np.ndarray]) -> list[bytes]:
+    """Tables of slots as they are sent to the tasks: long runs of ``NEVER`` take no room."""
+    return [zlib.compress(t, 1) for t in tables]
+
+
+def _unpacked(tables: list[bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(zlib.decompress(t), np.uint8) for t in tables]
+
+
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
@@ -118,14 +128,13 @@ def _counting_starts(phrases: Phrases, ready: list[np.ndarray]) -> np.ndarray:
     return np.where(phrases.whole, np.maximum(parts[:-1], parts[1:]), NEVER)
 
 
-def _scan(shard: DataFrame, scan: int, shards: int, ready: list[np.ndarray]) -> Iterator[tuple[int, int, np.ndarray]]:
+def _scan(shard: DataFrame, scan: int, shards: int, ready: list[np.ndarray], max_words: int) -> Iterator[tuple[int, int, np.ndarray]]:
     """Count the phrases that are due in this scan: pieces (length, block, counts up to 255) of the table of slots."""
-    context = shard.sparkSession.sparkContext
-    shared = context.broadcast(ready)
+    shared = shard.sparkSession.sparkContext.broadcast(_packed(ready))
     blocks, size = 1 << (SLOT_BITS - BLOCK_BITS), 1 << BLOCK_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ready = shared.value
+        ready = _unpacked(shared.value)
         tables: dict[int, np.ndarray] = {}
         noted: dict[int, list[np.ndarray]] = {}
 
@@ -136,7 +145,7 @@ def _scan(shard: DataFrame, scan: int, shards: int, ready: list[np.ndarray]) ->
 
         for lang, data in _chunks(batches):
             phrases = Phrases(lang, data)
-            for length in range(1, len(ready) + 1):
+            for length in range(1, max_words + 1):
                 if length == 1:
                     due = np.full(len(phrases.hashes), scan < shards)
                 elif len(phrases.hashes):
@@ -171,21 +180,25 @@ def _scan(shard: DataFrame, scan: int, shards: int, ready: list[np.ndarray]) ->
     schema = "length int, block int, counts binary"
     for row in shard.mapInArrow(count, schema).repartition("length", "block").mapInArrow(add_up, schema).toLocalIterator():
         yield row.length, row.block, np.frombuffer(row.counts, np.uint8)
-    shared.unpersist()
+    shared.destroy()
 
 
 def _due_slots(table: DataFrame, min_count: int, max_words: int, shards: int) -> list[np.ndarray]:
     """For each length, the scan after which each slot had reached ``min_count`` (``NEVER``: not in its full cycle)."""
     counts = [np.zeros(1 << SLOT_BITS, np.uint8) for _ in range(max_words)]
     ready = [np.full(1 << SLOT_BITS, NEVER, np.uint8) for _ in range(max_words)]
+    latest = 0
     for scan in range(shards * max_words):
-        if scan >= shards and not any(((r != NEVER) & (r + np.int16(shards) > scan)).any() for r in ready[:-1]):
+        if scan >= latest + shards:
             break
-        for length, block, more in _scan(table.filter(F.col("shard") == scan % shards), scan, shards, ready):
+        for length, block, more in _scan(table.filter(F.col("shard") == scan % shards), scan, shards, ready[:-1], max_words):
             part = slice(block << BLOCK_BITS, (block + 1) << BLOCK_BITS)
-            counts[length - 1][part] = np.minimum(counts[length - 1][part].astype(np.uint16) + more, 255)
-        for r, c in zip(ready, counts):
-            r[(r == NEVER) & (c >= min(min_count, 255))] = scan + 1
+            total = np.minimum(counts[length - 1][part].astype(np.uint16) + more, 255)
+            counts[length - 1][part] = total
+            reached = (ready[length - 1][part] == NEVER) & (total >= min(min_count, 255))
+            ready[length - 1][part][reached] = scan + 1
+            if length < max_words and reached.any():
+                latest = scan + 1
     return ready
 
 
@@ -206,10 +219,10 @@ def phrase_counts(
     are empty, a null language is ``und``, and repeated rows count each time.
     """
     table = _sharded(docs, lang_col, text_col, shards)
-    shared = docs.sparkSession.sparkContext.broadcast(_due_slots(table, min_count, max_words, shards))
+    shared = docs.sparkSession.sparkContext.broadcast(_packed(_due_slots(table, min_count, max_words, shards)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ready = shared.value
+        ready = _unpacked(shared.value)
         for lang, data in _chunks(batches):
             phrases = Phrases(lang, data)
             due = np.ones(len(phrases.hashes), bool)
