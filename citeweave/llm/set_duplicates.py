@@ -143,7 +143,7 @@ def _merged(rows: DataFrame, key: str, content: str, matches: Callable[[list[byt
                 yield pa.RecordBatch.from_arrays([pa.array(src, pa.binary()), pa.array(dst, pa.binary())], ["src", "dst"])
 
     tiles = _tiled(rows, key).select(key, "tile", "set", content)
-    return tiles.repartition(key, "tile").sortWithinPartitions(key, "tile").mapInArrow(merge, "src binary, dst binary")
+    return tiles.repartition(key, "tile").sortWithinPartitions(key, "tile", "set").mapInArrow(merge, "src binary, dst binary")
 
 
 def _tiles(batches: Iterator[pa.RecordBatch], keys: list[str], columns: list[str]) -> Iterator[list[list]]:
