@@ -13,6 +13,7 @@ Best matches are picked with ``min_by`` aggregates keyed by the signature.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,11 +27,17 @@ from citeweave.functions.similarity import (
     levenshtein,
     soundex_equal,
 )
+from citeweave.operators.close_names import close_names
 from citeweave.plans.signatures import mag_signatures_of, openalex_signatures, s2_signatures
 from citeweave.plans.works import current_works, read_works, s2_records
 from citeweave.session import cut_lineage
 from citeweave.sources.tables import read_table
 
+# The loose and the labelled name rule accept no more edits than these.
+LOOSE_EDITS = 3
+# All authors of a record are paired with each other up to this number of pairs.
+PLAIN_PAIRS = 10_000
+
 
 def graph_signature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Graph signatures (without topics), materialised: links read them more than once."""
@@ -60,6 +67,40 @@ def strict_matches(left: DataFrame, right: DataFrame, same_record: Column, a_nor
     return equal.unionByName(near.drop("lev", "jw"))
 
 
+def candidate_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    a: str,
+    b: str,
+    equal: Sequence[tuple[str, str]] = (),
+    plain_pairs: int = PLAIN_PAIRS,
+) -> DataFrame:
+    """Rows of ``left`` and ``right`` of one record that the loose and the labelled name rule can accept.
+
+    ``a`` and ``b`` begin the names of the ``_norm`` and ``_short`` columns, and each pair
+    of columns in ``equal`` accepts on its own.  The authors of a record are all paired
+    where that makes at most ``plain_pairs``.  Those of larger records meet by equal
+    short names, by equal sound or by shared pieces of names that are close, so that
+    they spread over tasks and the work does not grow with the square of their number.
+    """
+    a_norm, b_norm = f"{a}_norm", f"{b}_norm"
+    counts = [df.filter(F.col(k).isNotNull()).groupBy(F.col(k).alias("__record")).agg(F.count(F.lit(1)).alias(n)) for df, k, n in ((left, left_key, "m"), (right, right_key, "n"))]
+    large = cut_lineage(counts[0].join(counts[1], "__record").filter(F.col("m") * F.col("n") > plain_pairs).select("__record"))
+    same = F.col(left_key) == F.col(right_key)
+    if large.isEmpty():
+        return left.join(right, same)
+    small = left.join(large, F.col(left_key) == F.col("__record"), "left_anti").join(right, same)
+    left = left.join(large, F.col(left_key) == F.col("__record"), "left_semi")
+    right = right.join(large, F.col(right_key) == F.col("__record"), "left_semi")
+    sounds = left.withColumn("__a", F.soundex(a_norm)).join(right.withColumn("__b", F.soundex(b_norm)), same & (F.col("__a") == F.col("__b"))).drop("__a", "__b")
+    found = sounds.unionByName(close_names(left, right, left_key, right_key, a_norm, b_norm, LOOSE_EDITS))
+    for x, y in [(f"{a}_short", f"{b}_short"), *equal]:
+        found = found.unionByName(left.join(right, same & (F.col(x) == F.col(y))))
+    return small.unionByName(found.distinct())
+
+
 def scored_candidates(
     pairs: DataFrame,
     a_norm: str,
@@ -264,14 +305,12 @@ def link_openalex_s2_of(oa: DataFrame, s2: DataFrame) -> DataFrame:
         F.col("lev"), (~F.col("sdx_equal")).alias("nsdx"), (F.lit(0.0) - F.col("jw")).alias("njw"), "corpusid", "author_index"
     )
 
-    by_mag = left.filter(F.col("mag_id").isNotNull()).join(
-        right.filter(F.col("s_mag").isNotNull()), F.col("mag_id") == F.col("s_mag")
-    )
+    by_mag = candidate_pairs(left.filter(F.col("mag_id").isNotNull()), right.filter(F.col("s_mag").isNotNull()), "mag_id", "s_mag", "o", "s")
     mag_best = _best(scored_candidates(by_mag, "o_norm", "s_norm", "o_short", "s_short", "loose"), keys, order, payload)
     mag_best = cut_lineage(mag_best.withColumn("via", F.lit("mag")))
 
     rest = left.join(mag_best.select(*keys), keys, "left_anti").filter(F.col("doi").isNotNull() & (F.col("doi") != ""))
-    by_doi = rest.join(right.filter(F.col("s_doi").isNotNull()), F.col("doi") == F.col("s_doi"))
+    by_doi = candidate_pairs(rest, right.filter(F.col("s_doi").isNotNull()), "doi", "s_doi", "o", "s")
     doi_best = _best(scored_candidates(by_doi, "o_norm", "s_norm", "o_short", "s_short", "loose"), keys, order, payload)
     doi_best = doi_best.withColumn("via", F.lit("doi"))
 
@@ -308,7 +347,7 @@ def link_publisher_authors_of(records: DataFrame, oa: DataFrame) -> DataFrame:
         F.col("norm_name").alias("s_norm"),
         F.col("short_name").alias("s_short"),
     ).filter(F.col("s_doi").isNotNull())
-    pairs = rec.filter(F.col("r_doi").isNotNull()).join(sigs, F.col("r_doi") == F.col("s_doi"))
+    pairs = candidate_pairs(rec.filter(F.col("r_doi").isNotNull()), sigs, "r_doi", "s_doi", "r", "s", equal=[("r_orcid", "s_orcid")])
     orcid_eq = F.coalesce(F.col("r_orcid") == F.col("s_orcid"), F.lit(False))
     cands = scored_candidates(
         pairs.withColumn("orcid_equal", orcid_eq), "r_norm", "s_norm", "r_short", "s_short", "labelled",
@@ -439,7 +478,7 @@ def link_labelled_signatures_of(spark: SparkSession, folder: str, labelled: Data
         s2.select("corpusid", "author_index", F.col("norm_name").alias("s_norm"), F.col("short_name").alias("s_short")),
         ["corpusid", "author_index"],
     )
-    pairs = lab.join(linked, "corpusid")
+    pairs = candidate_pairs(lab.withColumnRenamed("corpusid", "l_corpusid"), linked, "l_corpusid", "corpusid", "l", "s")
     cands = scored_candidates(pairs, "l_norm", "s_norm", "l_short", "s_short", "labelled")
     order = F.struct(
         F.col("lev"), (~F.col("sdx_equal")).alias("nsdx"), (F.lit(0.0) - F.col("jw")).alias("njw"), "work_id",
