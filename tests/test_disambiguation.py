@@ -101,6 +101,27 @@ def test_author_clusters_match_union_find(spark, small_dir):
     assert got == want
 
 
+def test_strong_links_are_the_strong_pairs(spark, small_dir, medium_dir):
+    for folder in (small_dir, medium_dir):
+        sigs = dis.blockable_signatures(spark, folder).cache()
+        want = {tuple(f) for f in dis.strong_pairs(dis.pair_features_of(sigs)).collect()}
+        found = [tuple(f) for f in dis.strong_links(sigs, tile_rows=50).collect()]
+        assert len(found) == len(set(found)) and set(found) == want and want
+        sigs.unpersist()
+
+
+def test_equal_directions_and_common_coauthors_meet(spark):
+    # made-up signatures without a common topic: 1 and 2 have one direction, 3 and 4 all their co-authors in common
+    third = 1 / 3**0.5
+    rows = [(1, 10, [3], [], [third] * 3), (2, 11, [4], [], [third, third, third + 1e-10]), (3, 12, [5], [7, 13], None), (4, 13, [6], [7], None), (5, 14, None, [8], [-1.0, 0.0, 0.0])]
+    sigs = spark.createDataFrame(
+        [(p, a, "a karvel", [], t, [], c, v) for p, a, t, c, v in rows],
+        "paper_id long, author_id long, short_name string, affiliation_ids array<long>, fos_level0 array<long>, fos_level1 array<long>, coauthor_ids array<long>, unit_vector array<double>",
+    )
+    links = {(r.paper_a, r.paper_b) for r in dis.strong_links(sigs).collect()}
+    assert links == {(1, 2), (3, 4)} == {(r.paper_a, r.paper_b) for r in dis.strong_pairs(dis.pair_features_of(sigs)).collect()}
+
+
 def test_components_on_a_long_chain(spark):
     from citeweave.operators.graph import connected_components
 
