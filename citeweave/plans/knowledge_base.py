@@ -9,12 +9,13 @@ entity kinds.  The small country table is joined with a size-checked broadcast.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.session import cut_lineage
-from citeweave.sources.knowledge_base import parse_entities
+from citeweave.sources.knowledge_base import entity_properties
 from citeweave.sources.tables import read_table
 
 # Class and property ids used by the selectors.
@@ -59,22 +60,27 @@ CONFERENCE_LISTS = (
     ("mag_ids", "P6366"),
     ("websites", "P856"),
 )
+# ISO codes of two and three letters; full and short title.
+COUNTRY_CODES = ("P297", "P298")
+TITLES = ("P1476", "P1813")
 LABEL_LANGUAGES = ("en", "fr", "de", "es")
 
 
-def entities(spark: SparkSession, folder: str) -> DataFrame:
-    """Entities parsed from the dump table ``wiki_lines``."""
-    return parse_entities(read_table(spark, folder, "wiki_lines"), "line")
+def entities(spark: SparkSession, folder: str, properties: Sequence[str], languages: Sequence[str] = ("en",)) -> DataFrame:
+    """Labels and the named properties of the entities in the dump table ``wiki_lines``."""
+    return entity_properties(read_table(spark, folder, "wiki_lines"), ["P31", *properties], languages)
 
 
 def parsed_entities(spark: SparkSession, folder: str) -> DataFrame:
-    """The columns the extractors use, parsed once and materialised.
+    """The labels, aliases and properties that the extractors use, parsed once and materialised.
 
     Jobs that read the entities several times (countries for the country
     column, organisations for flags) would otherwise parse the JSON dump once
     per use.
     """
-    return cut_lineage(entities(spark, folder).select("id", "labels", "aliases", "claim_values"))
+    lists = [*ORGANIZATION_LISTS, *JOURNAL_LISTS, *CONFERENCE_LISTS]
+    properties = sorted({"P31", "P17", *COUNTRY_CODES, *TITLES, *JOURNAL_ID_PROPERTIES, *(p for _, p in lists)})
+    return cut_lineage(entity_properties(read_table(spark, folder, "wiki_lines"), properties, LABEL_LANGUAGES, ["en"]))
 
 
 def clean_label(col: Column) -> Column:
@@ -126,7 +132,7 @@ def extract_countries_of(ents: DataFrame) -> DataFrame:
 
 def extract_countries(spark: SparkSession, folder: str) -> DataFrame:
     """Countries with their ISO codes."""
-    return extract_countries_of(entities(spark, folder))
+    return extract_countries_of(entities(spark, folder, COUNTRY_CODES))
 
 
 def _labels() -> list[Column]:
@@ -207,7 +213,7 @@ def extract_conferences_of(ents: DataFrame) -> DataFrame:
 
 def extract_conferences(spark: SparkSession, folder: str) -> DataFrame:
     """Conference series with identifiers, publishers, owners and titles."""
-    return extract_conferences_of(entities(spark, folder))
+    return extract_conferences_of(entities(spark, folder, [*TITLES, *(p for _, p in CONFERENCE_LISTS)]))
 
 
 def link_venue_publishers(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,8 @@ Spark keep objects as their JSON text, and are resolved afterwards.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,7 +107,7 @@ def _snaks(m: Column) -> Column:
 def parse_entities(lines: DataFrame, column: str = "line") -> DataFrame:
     """Typed entities: language maps hold plain values, claims are flattened into an array of
     statements with resolved values, and ``claim_values`` maps each property to its values in order."""
-    parsed = entity_lines(lines, column).select(F.from_json("json", RAW_ENTITY_SCHEMA).alias("e"), "json")
+    parsed = entity_lines(lines, column).select(F.from_json("json", RAW_ENTITY_SCHEMA).alias("e"), F.xxhash64("json").alias("version"))
     parsed = parsed.filter(F.col("e.id").isNotNull())
     claims = F.coalesce(F.col("e.claims"), F.create_map().cast(RAW_ENTITY_SCHEMA["claims"].dataType))
     statements = F.flatten(
@@ -146,9 +148,54 @@ def parse_entities(lines: DataFrame, column: str = "line") -> DataFrame:
             F.map_values(F.coalesce(F.col("e.sitelinks"), F.create_map().cast(RAW_ENTITY_SCHEMA["sitelinks"].dataType))),
             lambda s: s,
         ).alias("site_links"),
-        "json",
+        "version",
+    )
+    return best_per_key(entities, ["id"], F.col("version")).drop("version")
+
+
+# What is read of each statement of a property.
+_STATEMENTS = "array<struct<mainsnak: struct<snaktype: string, datavalue: struct<type: string, value: variant>>>>"
+
+
+def entity_properties(lines: DataFrame, properties: Sequence[str], languages: Sequence[str] = (), alias_languages: Sequence[str] = (), column: str = "line") -> DataFrame:
+    """Entities with nothing but the named properties, labels and aliases.
+
+    ``labels`` and ``aliases`` map a language, and ``claim_values`` a property, to what
+    ``parse_entities`` has there.  Each line is read into a variant, from which only the
+    named parts are taken, so the rest of an entity is neither converted nor shuffled.
+    Of several lines for one entity the one with the least hash counts.
+    """
+    parsed = entity_lines(lines, column).select(F.try_parse_json("json").alias("e"), F.xxhash64("json").alias("version"))
+
+    def value(statement: Column) -> Column:
+        snak = statement["mainsnak"]
+        kind, raw = snak["datavalue"]["type"], snak["datavalue"]["value"]
+        text = (
+            F.when(kind == "wikibase-entityid", F.try_variant_get(raw, "$.id", "string"))
+            .when(kind == "monolingualtext", F.try_variant_get(raw, "$.text", "string"))
+            .otherwise(F.try_variant_get(raw, "$", "string"))
+        )
+        return F.when(snak["snaktype"] == "value", text)
+
+    def mapped(part: str, names: Sequence[str], kind: str, of: Callable[[Column], Column], result: str) -> Column:
+        """The named fields of one part of the entity, taken in one pass, as a map without the missing ones."""
+        if not names:
+            return F.create_map().cast(f"map<string,{result}>")
+        fields = F.try_variant_get("e", f"$.{part}", "struct<" + ", ".join(f"`{name}`: {kind}" for name in names) + ">")
+        entries = F.array(*[F.struct(F.lit(name).alias("key"), fields[name].alias("value")) for name in names])
+        known = F.filter(entries, lambda entry: entry["value"].isNotNull())
+        return F.map_from_entries(F.transform(known, lambda entry: F.struct(entry["key"], of(entry["value"]))))
+
+    entity_id = F.try_variant_get("e", "$.id", "string")
+    rows = parsed.select(
+        entity_id.alias("id"),
+        # lines without an entity are left out by their null version: a filter on the id would parse each line twice
+        F.when(entity_id.isNotNull(), F.col("version")).alias("version"),
+        mapped("labels", languages, "struct<value: string>", lambda label: label["value"], "string").alias("labels"),
+        mapped("aliases", alias_languages, "array<struct<value: string>>", lambda names: names["value"], "array<string>").alias("aliases"),
+        mapped("claims", properties, _STATEMENTS, lambda found: F.filter(F.transform(found, value), lambda v: v.isNotNull()), "array<string>").alias("claim_values"),
     )
-    return best_per_key(entities, ["id"], F.struct("json"), pick="min").drop("json")
+    return best_per_key(rows, ["id"], F.col("version")).filter("version is not null").drop("version")
 
 
 def load_knowledge_base_dump(spark: SparkSession, path: str) -> DataFrame:

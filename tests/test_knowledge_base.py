@@ -5,11 +5,14 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
 
 from citeweave.plans import knowledge_base as kb
+from citeweave.sources.knowledge_base import entity_properties, parse_entities
+from citeweave.sources.tables import read_table
 
 
 def entities(folder: str) -> dict:
@@ -63,6 +66,25 @@ def test_extract_countries(spark, folder):
     assert got == expected_countries(entities(folder))
 
 
+def test_single_properties_are_those_of_whole_entities(spark, folder):
+    lines = read_table(spark, folder, "wiki_lines")
+    properties, languages = ["P31", "P17", "P236", "P297", "P749", "P856", "P1476", "P9999"], ["en", "fr"]
+    whole = {r.id: r for r in parse_entities(lines).collect()}
+    some = entity_properties(lines, properties, languages, ["en"]).collect()
+    assert len(some) == len(whole) > 20
+    for r in some:
+        e = whole[r.id]
+        assert r.labels == {k: v for k, v in (e.labels or {}).items() if k in languages and v is not None}
+        assert r.aliases == {k: v for k, v in (e.aliases or {}).items() if k == "en"}
+        assert r.claim_values == {k: v for k, v in (e.claim_values or {}).items() if k in properties}
+
+
+def test_countries_shuffle_only_their_own_columns(spark, folder, capsys):
+    kb.extract_countries(spark, folder).explain("formatted")
+    (kept,) = re.findall(r"Functions \[1\]: \[partial_min_by\(struct\((.*)\), version", capsys.readouterr().out)
+    assert {c.split("#")[0] for c in kept.split(", ") if "#" in c} == {"version", "labels", "claim_values"}
+
+
 def test_extract_organizations(spark, folder):
     ents = entities(folder)
     countries = expected_countries(ents)
