@@ -15,6 +15,7 @@ Design notes for large inputs:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -155,15 +156,33 @@ def duplicate_keys(df: DataFrame, key: str, source: str) -> DataFrame:
     )
 
 
+# Whole numbers are counted in bitmaps if their range is at most so many times the number of rows.
+BITMAP_RANGE = 64
+
+
 def distinct_profile(df: DataFrame, columns: dict[str, str], approximate: bool = False, rsd: float = 0.01) -> DataFrame:
-    """One row: total rows plus the distinct non-null count of each column, in a single pass."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for out, col in columns.items():
-        if approximate:
-            aggs.append(F.approx_count_distinct(col, rsd).alias(out))
-        else:
-            aggs.append(F.count_distinct(col).alias(out))
-    return df.agg(*aggs)
+    """One row: total ``rows`` plus the distinct non-null count of each column.
+
+    Exact counts read each column by itself, so no row is copied for another column.
+    Ids that lie close enough together are marked in bitmaps, one bit for each
+    possible id, which tasks merge before and after the shuffle; other values are
+    shuffled once each.
+    """
+    if approximate:
+        return df.agg(F.count(F.lit(1)).alias("rows"), *[F.approx_count_distinct(c, rsd).alias(out) for out, c in columns.items()])
+    whole = [out for out, c in columns.items() if dict(df.dtypes)[c] in ("tinyint", "smallint", "int", "bigint")]
+    ends = [f(columns[out]).alias(f"{side} {out}") for out in whole for side, f in (("least", F.min), ("greatest", F.max))]
+    known = df.agg(F.count(F.lit(1)).alias("rows"), *ends).first()
+
+    def distinct(out: str, column: str) -> DataFrame:
+        values = df.select(F.col(column).alias("value")).filter("value is not null")
+        if out in whole and known[f"least {out}"] is not None and known[f"greatest {out}"] - known[f"least {out}"] <= BITMAP_RANGE * known["rows"]:
+            marked = values.groupBy(F.bitmap_bucket_number("value")).agg(F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("value"))).alias("n"))
+            return marked.agg(F.lit(out).alias("column"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"))
+        return values.distinct().agg(F.lit(out).alias("column"), F.count(F.lit(1)).alias("n"))
+
+    counts = reduce(DataFrame.unionByName, [distinct(out, column) for out, column in columns.items()])
+    return counts.agg(F.lit(known["rows"]).cast("bigint").alias("rows"), *[F.max(F.when(F.col("column") == out, F.col("n"))).alias(out) for out in columns])
 
 
 def count_by(df: DataFrame, *keys: str, label: str = "count") -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from citeweave.operators.relational import histogram, ordered_positions, score_share, top_fraction
+from citeweave.operators.relational import distinct_profile, histogram, ordered_positions, score_share, top_fraction
 from citeweave.operators.sequences import rollup_runs
 
 
@@ -87,3 +87,14 @@ def test_histogram_keeps_empty_buckets_and_edges(spark):
     df = spark.createDataFrame([(0.5,), (1.0,), (2.0,), (9.99,), (10.0,)], "x double")
     got = [(r["from"], r["to"], r.n) for r in histogram(df, "x", [0, 1, 2, 5, 10], label="n").orderBy("from").collect()]
     assert got == [(0.0, 1.0, 1), (1.0, 2.0, 1), (2.0, 5.0, 1), (5.0, 10.0, 2)]
+
+
+def test_distinct_profile_without_copies_of_rows(spark):
+    # made-up ids: close together around zero, far apart, and text
+    rows = [(i % 700 - 350 if i % 9 else None, (i % 50) * 10**15, f"n{i % 13}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "near long, far long, name string")
+    profile = distinct_profile(df, {"a": "near", "b": "far", "c": "name"})
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    assert profile.collect() == [(3000, len({r[0] for r in rows} - {None}), 50, 13)]
+    assert "Expand" not in plan and "bitmap_construct_agg" in plan
+    assert distinct_profile(df.limit(0), {"a": "near", "c": "name"}).collect() == [(0, 0, 0)]
