@@ -9,7 +9,7 @@ The vector has two parts:
 
 * ``EXACT_LANES`` lanes of 64 bits from a cryptographic hash of the paragraph,
   summed modulo 2^64, which tell whether two multisets are equal;
-* ``LIKENESS_LANES`` lanes of 16 bits, summed modulo 2^16, to which each pair of
+* ``LIKENESS_LANES`` lanes of 24 bits, summed modulo 2^24, to which each pair of
   neighbouring words adds +1 or -1.  They estimate how much two texts share.
 
 A null text counts as an empty one, which holds one empty paragraph.
@@ -34,10 +34,22 @@ from citeweave.sources.tables import read_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EXACT_LANES = 8
-LIKENESS_LANES = 256
+LIKENESS_LANES = 170
 EXACT_BYTES = EXACT_LANES * 8
 
 
+def _packed(lanes: np.ndarray) -> bytes:
+    """Whole numbers modulo 2^24, in three bytes each."""
+    return np.ascontiguousarray(lanes.astype("<i4").view(np.uint8).reshape(-1, 4)[:, :3]).tobytes()
+
+
+def _unpacked(raw: np.ndarray) -> np.ndarray:
+    """The signed numbers of rows of packed lanes."""
+    wide = np.zeros((*raw.shape[:-1], raw.shape[-1] // 3, 4), np.uint8)
+    wide[..., 1:] = raw.reshape(*raw.shape[:-1], -1, 3)
+    return wide.view("<i4")[..., 0] >> 8
+
+
 def paragraphs_vector(text: str | None) -> bytes:
     """The fingerprint of ``text``: the summed vectors of its lines."""
     raw = (text or "").encode("utf-8", "replace")
@@ -51,14 +63,14 @@ def paragraphs_vector(text: str | None) -> bytes:
     pairs = mix(words * np.uint64(3) + previous)
     signs = (pairs >> np.uint64(32) & np.uint64(1)).astype(np.float64) * 2 - 1
     likeness = np.bincount((pairs % np.uint64(LIKENESS_LANES)).astype(np.int64), signs, LIKENESS_LANES)
-    return exact.astype("<u8").tobytes() + likeness.astype(np.int64).astype("<i2").tobytes()
+    return exact.astype("<u8").tobytes() + _packed(likeness.astype(np.int64))
 
 
 def combine(left: bytes, right: bytes, sign: int = 1) -> bytes:
     """The fingerprint of both paragraph multisets together, or of ``left`` without ``right`` when ``sign`` is -1."""
     a, b = (np.frombuffer(x[:EXACT_BYTES], "<u8") for x in (left, right))
-    c, d = (np.frombuffer(x[EXACT_BYTES:], "<i2") for x in (left, right))
-    return (a + b if sign > 0 else a - b).tobytes() + (c + d if sign > 0 else c - d).tobytes()
+    c, d = (_unpacked(np.frombuffer(x[EXACT_BYTES:], np.uint8)) for x in (left, right))
+    return (a + b if sign > 0 else a - b).tobytes() + _packed(c + d if sign > 0 else c - d)
 
 
 @F.pandas_udf(T.BinaryType())
@@ -71,7 +83,7 @@ def _likeness(left: pd.Series, right: pd.Series) -> pd.Series:
     if not len(left):
         return pd.Series([], dtype="float64")
     a, b = (
-        np.frombuffer(b"".join(x), np.uint8).reshape(len(x), -1)[:, EXACT_BYTES:].copy().view("<i2").astype(np.float64)
+        _unpacked(np.frombuffer(b"".join(x), np.uint8).reshape(len(x), -1)[:, EXACT_BYTES:]).astype(np.float64)
         for x in (left, right)
     )
     energy = (a * a).sum(axis=1) + (b * b).sum(axis=1)
@@ -93,7 +105,7 @@ def with_following(docs: DataFrame, id_col: str, columns: dict[str, str]) -> Dat
     """Add to each row the values that ``columns`` (new name: column) have in the row with the next greater id.
 
     The row after the last is the first.  Ids are cut at quantiles into ranges,
-    four for each shuffle partition, and the first row of each range is also sent
+    four for each shuffle partition (doubles are exact enough for the cuts, not for the order), and the first row of each range is also sent
     to the range before it, so every range finds its rows' successors by itself.
     Null ids come first; rows with equal ids follow each other in an order that
     depends on the values of ``columns`` alone.
@@ -111,7 +123,7 @@ def with_following(docs: DataFrame, id_col: str, columns: dict[str, str]) -> Dat
         "__copy", F.explode(F.when(F.col("__before").isNull(), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1))))
     )
     place = F.when(F.col("__copy") == 1, F.col("__before")).otherwise(F.col("__range"))
-    window = Window.partitionBy("__place").orderBy("__copy", "__key", F.xxhash64(*columns.values()))
+    window = Window.partitionBy("__place").orderBy("__copy", id_col, F.xxhash64(*columns.values()))
     followed = copied.withColumn("__place", place).withColumns({k: F.lead(v).over(window) for k, v in columns.items()})
     return followed.filter("__copy = 0").select(*docs.columns, *columns)
 
@@ -120,7 +132,8 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents and of an edited form of each, with the likeness that the fingerprints show.
 
     The edited text is the document with its last quarter of characters replaced
-    by the beginning of the next document in order of ``doc_id``.
+    by the beginning of the next document in order of ``doc_id``.  Null ids come first,
+    and rows with equal ids follow each other in a fixed order.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     marked = docs.withColumn("own", fingerprint(F.col("text")))

@@ -31,6 +31,22 @@ def test_likeness_follows_the_shared_part(spark):
     assert [r.near for r in got if r.share == 1.0] == [1.0]
 
 
+def test_likeness_of_long_repetitive_texts(spark):
+    # a made-up text that repeats one line 40,000 times, and the same with the last quarter replaced
+    line, other = "all work and no play\n", "something else to do\n"
+    df = spark.createDataFrame([(line * 40_000, line * 30_000 + other * 10_000)], "a string, b string")
+    near = df.select(fp.likeness(fp.fingerprint(F.col("a")), fp.fingerprint(F.col("b"))).alias("near")).first().near
+    assert 0.75 < near < 1
+
+
+def test_following_rows_of_large_ids(spark):
+    ids = [2**60 + i for i in range(200)] + [2**62 + 3 * i for i in range(50)] + [-(2**61) - i for i in range(50)]
+    random.Random(1).shuffle(ids)
+    got = {r.doc_id: r.next for r in fp.with_following(spark.createDataFrame([(i,) for i in ids], "doc_id long"), "doc_id", {"next": "doc_id"}).collect()}
+    order = sorted(ids)
+    assert got == dict(zip(order, order[1:] + order[:1]))
+
+
 def test_following_rows(spark, odd_documents, no_documents):
     ids = [5, 9, -3, 700, 12, 13, 40, 41, 2]
     df = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string")
