@@ -25,6 +25,7 @@ from citeweave.plans import (
     institutions,
     knowledge_base,
     linkage,
+    network,
     recommendations,
     signatures,
     works,
@@ -91,6 +92,7 @@ JOBS = {
     "author_clusters": (disambiguation.author_clusters, _parquet),
     "pair_match_scores": (disambiguation.pair_match_scores, _parquet),
     "document_vectors": (embeddings.document_vectors, _parquet),
+    "export_network": (network.export_network, _parquet),
     "similar_papers": (recommendations.similar_papers, _parquet),
     "compare_embeddings": (embeddings.compare_embeddings, _parquet),
     "attach_embeddings": (embeddings.attach_embeddings, embeddings.write_embedded_papers),

@@ -69,11 +69,14 @@ def read_escaped_text(spark: SparkSession, path: str, schema: T.StructType | str
 
 
 def read_delimited(
-    spark: SparkSession, path: str, sep: str = ",", header: bool = True, schema: T.StructType | None = None
+    spark: SparkSession, path: str, sep: str = ",", header: bool = True, schema: T.StructType | None = None, infer: bool = False
 ) -> DataFrame:
-    """Comma, tab or pipe separated files; named columns with a header, positional (_c0, ...) without."""
+    """Comma, tab or pipe separated files; named columns with a header, positional (_c0, ...) without.
+
+    Columns are text unless there is a ``schema``, or ``infer`` finds their types by reading the files once more.
+    """
     reader = spark.read.option("sep", sep).option("header", header)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", False)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", infer)
     return reader.csv(path)
 
 
@@ -96,10 +99,11 @@ def schema_from_sample(spark: SparkSession, sample_path: str) -> T.StructType:
 
 
 def read_json_like(spark: SparkSession, path: str, sample_path: str, glob: str = "*.gz") -> DataFrame:
-    """A partitioned JSON snapshot read with a sample's schema, scanning only files matching ``glob``."""
-    return spark.read.schema(schema_from_sample(spark, sample_path)).option("pathGlobFilter", glob).option(
-        "recursiveFileLookup", True
-    ).json(path)
+    """A partitioned JSON snapshot read with a sample's schema, scanning only files matching ``glob``.
+
+    Folders named ``column=value`` become columns, so filters on them skip whole folders.
+    """
+    return spark.read.schema(schema_from_sample(spark, sample_path)).option("pathGlobFilter", glob).json(path)
 
 
 def read_json_typed(spark: SparkSession, path: str, schema_json: str) -> DataFrame:
