@@ -8,12 +8,16 @@ declare by hand take their schema from a small sample instead.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from citeweave.session import work_dir
+
 
 def read_table_files(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, sep: str = "\t") -> DataFrame:
     """Headerless delimited files (one table, possibly in shards) with a declared schema.
@@ -152,6 +156,22 @@ def write_bucketed(df: DataFrame, table: str, buckets: int, key: str, sort: Sequ
     writer.saveAsTable(table)
 
 
+@contextmanager
+def bucketed(df: DataFrame, key: str) -> Iterator[DataFrame]:
+    """``df`` as a table in buckets by ``key``, for jobs that join it on ``key`` again and again.
+
+    It is shuffled and sorted once, when it is written under the checkpoint folder.  After
+    that, joins on ``key`` only move the other side.  The table's name goes when the block ends.
+    """
+    spark = df.sparkSession
+    name, buckets = f"buckets_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_bucketed(df.repartition(buckets, key), name, buckets, key, sort=[key], path=work_dir(spark, "buckets"))
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def convert_snapshot(
     spark: SparkSession,
     source: str,

@@ -135,3 +135,15 @@ def test_bucketed_table(spark, scratch_dir):
     assert table.count() == 20
     plan = table.join(spark.table("made_up_bucketed_papers").withColumnRenamed("title", "t2"), "paper_id")._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan or "BroadcastHashJoin" in plan
+
+
+def test_joins_leave_bucketed_rows_where_they_are(spark):
+    refs = spark.range(4000).selectExpr("id % 500 as paper_id", "id % 7 as paper_reference_id")
+    with files.bucketed(refs, "paper_id") as table:
+        some = spark.range(0, 500, 3).withColumnRenamed("id", "paper_id").hint("merge")
+        found = table.distinct().join(some, "paper_id", "left_semi")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange ") == 1 and "SortMergeJoin" in plan  # only the other side moves
+        assert found.count() == refs.distinct().join(some, "paper_id", "left_semi").count() > 0
+        name = [t.name for t in spark.catalog.listTables() if t.name.startswith("buckets_")]
+    assert len(name) == 1 and not spark.catalog.tableExists(name[0])
