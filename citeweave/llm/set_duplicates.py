@@ -120,7 +120,7 @@ def _tiled(rows: DataFrame, key: str) -> DataFrame:
     return found.withColumn("tile", F.explode(others)).drop("size", "parts", "part")
 
 
-def _merged(rows: DataFrame, key: str, content: str, matches: Callable[[list[bytes]], Callable[[int], np.ndarray]]) -> DataFrame:
+def merged_lists(rows: DataFrame, key: str, content: str, matches: Callable[[list[bytes]], Callable[[int], np.ndarray]]) -> DataFrame:
     """Links ``src``, ``dst`` that join the rows of each tile of each key into groups.
 
     ``matches`` takes the contents of a tile and returns a function that tells for one
@@ -178,7 +178,7 @@ def _equal_coordinates(least: int) -> Callable[[list[bytes]], Callable[[int], np
     return matches
 
 
-def _similar_sets(min_percent: int) -> Callable[[list[bytes]], Callable[[int], np.ndarray]]:
+def similar_sets(min_percent: int) -> Callable[[list[bytes]], Callable[[int], np.ndarray]]:
     """Documents match if their full sets, packed as 64-bit hashes, have this similarity."""
 
     def matches(contents: list[bytes]) -> Callable[[int], np.ndarray]:
@@ -231,13 +231,13 @@ def near_duplicate_sets(
     digits = [F.substring("signature", 8 * i + 1, 1) for i in range(COORDINATES)]
     values = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", 8 * i + 1, 8)) for i in range(COORDINATES - least + 1)])
     postings = distinct.select("set", F.concat(*digits).alias("digits"), F.explode(values).alias("list"))
-    candidates = connected_components(_merged(postings, "list", "digits", _equal_coordinates(least)))
+    candidates = connected_components(merged_lists(postings, "list", "digits", _equal_coordinates(least)))
 
     # the texts of candidates are read again, one for each set, and compared in full
     chosen = distinct.join(candidates.select(F.col("v").alias("set"), F.col("label").alias("candidates")), "set").select("source", "set", "candidates")
     same = (F.col("text_hash") == F.col("source.text_hash")) & F.col("id").eqNullSafe(F.col("source.id"))
     texts = docs.join(chosen, same).dropDuplicates(["set"])
-    links = _merged(_with_shingles(texts, shingle_words), "candidates", "shingles", _similar_sets(min_percent))
+    links = merged_lists(_with_shingles(texts, shingle_words), "candidates", "shingles", similar_sets(min_percent))
     groups = connected_components(links)
 
     grouped = distinct.select("set", "least_id").join(groups.select(F.col("v").alias("set"), "label"), "set", "left")

@@ -67,3 +67,46 @@ def test_every_repeated_run_keeps_a_copy(spark):
     remaining = set().union(*(runs(t.split()) for t in left.values()))
     assert all(runs(t) <= remaining for t in texts)
     assert sum(len(t.split()) for t in left.values()) < 0.7 * sum(len(t.split()) for _, t in rows)
+
+
+def test_near_copies_of_lines_equal_brute_force(spark):
+    rnd = random.Random(31)
+    rows, texts = [], []
+    for i in range(150):
+        words = invented_text(rnd, rnd.choice((20, 30, 63, 63, 110))).split()
+        edited = list(words)
+        if i % 3:
+            edited[rnd.randrange(len(edited))] = "edited"
+        texts += [words, edited]
+    order = rnd.sample(range(len(texts)), len(texts))
+    for doc, i in enumerate(order):
+        rows.append((doc, f"Heading {doc}\n" + " ".join(texts[i]) + "\n" + invented_text(rnd, 15).replace("\n", " ")))
+
+    def shingles(words):
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    place = {i: doc for doc, i in enumerate(order)}
+    similar = []
+    for i in range(0, len(texts), 2):
+        a, b = shingles(texts[i]), shingles(texts[i + 1])
+        if len(a & b) >= 0.8 * len(a | b):
+            similar.append(sorted((place[i], place[i + 1])))
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    whole = {r.doc_id: r for r in got if r.end - r.start == len(rows[r.doc_id][1].split("\n")[1])}
+    found = [p for p in similar if p[0] in whole and p[1] in whole and whole[p[1]].group_id == p[0]]
+    assert len(similar) > 100 and len(found) >= 0.98 * len(similar)
+    assert all(not whole[a].removable and whole[b].removable for a, b in found)
+
+
+def test_a_line_goes_only_if_the_first_of_its_group_is_similar(spark):
+    words = invented_text(random.Random(3), 100).split()
+    # each line differs from the one before it in two more words, so the last is far from the first
+    lines = [[f"new{i}" if i % 12 == 5 and i < 24 * n else w for i, w in enumerate(words)] for n in range(5)]
+    rows = [(i, " ".join(x)) for i, x in enumerate(lines)]
+    removed = {r.doc_id for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect() if r.removable and r.end - r.start == len(rows[r.doc_id][1])}
+
+    def similarity(a, b):
+        a, b = ({tuple(x[i : i + 5]) for i in range(96)} for x in (a, b))
+        return len(a & b) / len(a | b)
+
+    assert removed <= {i for i in range(1, 5) if similarity(lines[0], lines[i]) >= 0.8}
