@@ -177,6 +177,7 @@ def repeated_lines(texts: DataFrame) -> DataFrame:
     distinct = cut_lineage(lines.groupBy("line").agg(F.min(F.struct("id", "start")).alias("own"), F.max("id").alias("last_id")))
     chosen = distinct.join(candidates, F.xxhash64("line") == F.col("v"))
     wanted = chosen.groupBy(F.col("own.id").alias("id")).agg(F.collect_list(F.struct("line", F.col("label").alias("candidates"))).alias("wanted"))
+    wanted = cut_lineage(wanted)  # once its size is known, Spark need not shuffle the texts for a small one
     sets = cut_lineage(_line_shingles(texts.join(wanted, "id").select("text", "wanted")).dropDuplicates(["set"]))
     groups = connected_components(merged_lists(sets, "candidates", "shingles", similar_sets(MIN_PERCENT)))
 
