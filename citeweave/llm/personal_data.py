@@ -36,8 +36,8 @@ PATTERNS = {
     "local_phone": r"(?<![+0-9(])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
     "secret": r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,}+",
 }
-# A text without this character or class has no match.
-NEEDS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": "+", "local_phone": "[0-9]", "secret": "[0-9]"}
+# A text without this character or class has no match.  Secrets may be letters only.
+NEEDS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": "+", "local_phone": "[0-9]", "secret": "[A-Za-z0-9_+/-]{16}"}
 
 # Beginnings of keys that services issue.
 KEY_PREFIXES = ("AKIA", "ASIA", "ghp_", "gho_", "glpat-", "sk_live_", "sk_test_", "xoxb-", "xoxp-", "AIza")

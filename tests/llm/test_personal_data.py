@@ -68,6 +68,18 @@ def test_secrets_are_added_and_masked(spark):
     assert masked[3].text == "plain"
 
 
+def test_secrets_of_letters_need_no_digit_elsewhere(spark):
+    rnd = random.Random(6)
+    rows = []
+    for i in range(100):
+        # made-up keys, half of them without a digit in the whole text
+        key = "AKIA" + "".join(rnd.choices("ABCDEFGHJKLMNPQRSTUVWXYZ", k=16))
+        rows.append((i, f"the secret key: {key} is old" + (" since 2011" if i % 2 else "")))
+    rows += [(100 + i, "an internationalization of words" + (" since 2011" if i % 2 else "")) for i in range(100)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.added} == set(range(100))
+
+
 def test_odd_documents(odd_documents, no_documents):
     assert personal_data.find_personal_data(odd_documents).count() == odd_documents.count()
     masked = personal_data.masked_documents(odd_documents)
