@@ -3,10 +3,11 @@
 A fingerprint has 64 bits in 8 bytes.  Two fingerprints that differ in at most d
 bits share at least 8 - d bytes, each in its place.  Lists of the fingerprints
 that hold one byte in one place would each contain a 256th of the corpus, so the
-index keeps a list for every combination of 8 - d places instead: whatever two
-entries of a list share already reaches the least count.  Pairs from the lists
-have their shared bytes tallied and their differing bits counted, and groups are
-the connected components of the pairs that remain.
+index keeps lists for combinations of four places.  Fourteen combinations are
+enough for d = 3, as any five places hold one of them.  Pairs from the lists have
+their shared bytes tallied, those that reach the least count have their differing
+bits counted, and groups are the connected components of the pairs that remain.
+Long lists are paired in tiles, so none of them is the work of one task.
 
 Equal fingerprints are collapsed before the index is built, so any number of
 copies costs one entry.
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.operators.graph import connected_components
+from citeweave.operators.pairs import block_sizes_of, blocked_pairs
 from citeweave.session import cut_lineage
 from citeweave.sources.tables import read_table
 
@@ -80,19 +82,23 @@ def _mask(places) -> int:
     return value - (1 << 64) if value >= 1 << 63 else value
 
 
+def indexed_places(least: int) -> list[tuple[int, ...]]:
+    """Combinations of places of which any ``least`` places hold at least one."""
+    if least < 5:
+        return list(itertools.combinations(range(BYTES), least))
+    return [p for p in itertools.combinations(range(BYTES), 4) if p[0] ^ p[1] ^ p[2] ^ p[3] == 0]
+
+
 def linked_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Pairs ``src`` < ``dst`` of distinct values of ``fingerprint`` that differ in at most ``max_distance`` bits."""
     least = BYTES - max_distance
-    masks = [_mask(places) for places in itertools.combinations(range(BYTES), least)]
-    postings = fingerprints.select("fingerprint").distinct().select(
-        "fingerprint", F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in masks])).alias("places", "held")
-    )
-    a, b = postings.alias("a"), postings.alias("b")
-    src, dst = F.col("a.fingerprint"), F.col("b.fingerprint")
-    same_list = (F.col("a.held") == F.col("b.held")) & (F.col("a.places") == F.col("b.places"))
-    found = a.join(b, same_list & (src < dst)).select(src.alias("src"), dst.alias("dst"))
-    tallied = found.filter(shared_bytes(F.col("src"), F.col("dst")) >= least)
-    return tallied.filter(F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_distance).distinct()
+    masks = [_mask(places) for places in indexed_places(least)]
+    held = F.array(*[F.struct(F.lit(i).alias("places"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("held")) for i, m in enumerate(masks)])
+    postings = fingerprints.select("fingerprint").distinct().select("fingerprint", F.explode(held).alias("list"))
+    crowded = cut_lineage(block_sizes_of(postings, "list").filter("block_size > 1"))
+    src, dst = F.col("fingerprint_a"), F.col("fingerprint_b")
+    tallied = blocked_pairs(postings, "list", ["fingerprint"], sizes=crowded).filter(shared_bytes(src, dst) >= least)
+    return tallied.filter(F.bit_count(src.bitwiseXOR(dst)) <= max_distance).select(src.alias("src"), dst.alias("dst")).distinct()
 
 
 def near_duplicate_groups(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import xxhash
@@ -40,6 +41,12 @@ def test_groups_of_odd_documents(odd_documents, no_documents):
     assert nd.near_duplicate_groups(no_documents).isEmpty()
 
 
+def test_every_choice_of_places_has_a_list():
+    for least in range(1, 9):
+        indexed = [set(p) for p in nd.indexed_places(least)]
+        assert all(any(p <= set(places) for p in indexed) for places in itertools.combinations(range(8), least))
+
+
 def test_links_equal_all_pairs(spark):
     rnd = random.Random(11)
     values = {0, (1 << 64) - 1}
