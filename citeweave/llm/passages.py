@@ -33,9 +33,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citeweave.llm.set_duplicates import merged_lists, similar_sets
+from citeweave.llm.set_duplicates import similar_sets
 from citeweave.llm.words import BASE, INVERSE, mix, utf8, word_hashes
 from citeweave.operators.graph import connected_components
+from citeweave.operators.merging import merged_lists
 from citeweave.session import cut_lineage
 from citeweave.sources.tables import read_table
 

@@ -3,15 +3,16 @@
 A document is the set of its word shingles.  Coordinate i of its signature is the
 least value of the i-th hash function over the set, so two documents agree in a
 coordinate with a probability equal to the Jaccard similarity of their sets.  Every
-document is posted under its coordinate-value pairs.  Documents are compared only if
+document is posted under the values of its coordinates.  Documents are compared only if
 they share a list, and a pair stays if enough coordinates collide.
 
-* Prefix: pairs with m of k equal coordinates share one of the first k - m + 1, so only
-  those are posted.
-* Skip: within a list only documents that are not yet linked to each other are
-  compared, and only links that join two groups leave the task.  A list of n copies
-  thus gives at most n - 1 rows, not n * n / 2.
-* Long lists are cut into tiles that are merged in separate tasks.
+* Bands: pairs with m of k equal coordinates differ in k - m at most, so of k - m + 1
+  bands of coordinates they share one as a whole.  Documents are posted under their
+  bands, whose lists are much shorter than those of single coordinates: a shingle that
+  many documents have in common brings few of them together.
+* Skip: documents that are already linked to each other are not compared, and only links
+  that join two groups leave the task.  A list of n copies thus gives few more than n
+  rows, not n * n / 2.
 
 The signature only finds candidates.  Groups of candidates are then compared by their
 full sets, again by merging inverted lists, here those of their shingles.  Documents
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 
 from citeweave.llm.words import mix, utf8, word_hashes
 from citeweave.operators.graph import connected_components
+from citeweave.operators.merging import merged_lists, shared_elements
 from citeweave.session import cut_lineage
 from citeweave.sources.tables import read_table
 
@@ -43,7 +45,7 @@ MIN_PERCENT = 85
 COORDINATES = 64
 # Share of the pairs right at the least similarity that may agree in too few coordinates.
 MISSED = 1e-5
-# Documents of one list that are merged in one task.
+# Documents of one list that are merged in one place.
 TILE = 1000
 
 FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -86,6 +88,13 @@ def least_matches(min_percent: int) -> int:
     return COORDINATES
 
 
+def bands(least: int) -> list[range]:
+    """Bands of coordinates, one of which is equal as a whole wherever ``least`` coordinates are equal."""
+    count = COORDINATES - least + 1
+    edges = [i * COORDINATES // count for i in range(count + 1)]
+    return [range(a, b) for a, b in zip(edges, edges[1:])]
+
+
 def _described(docs: DataFrame, words: int) -> DataFrame:
     """``id``, ``text_hash``, ``n_shingles``, ``set`` (equal for equal sets) and ``signature`` of each row."""
 
@@ -105,69 +114,6 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(describe, f"id {kind}, text_hash long, n_shingles long, set binary, signature binary")
 
 
-def _tiled(rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` without those alone under their key; keys with more than ``TILE`` rows are cut into tiles.
-
-    A tile holds two of the parts of its key, so that any two rows meet in a tile.
-    """
-    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    parts = F.when(F.col("size") > TILE, F.ceil(F.col("size") * 2 / TILE)).otherwise(1).cast("int")
-    found = rows.join(sizes, key).withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("set"), F.col("parts")).cast("int"))
-    others = F.transform(
-        F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != F.col("part")) | (F.col("parts") == 1)),
-        lambda p: F.least(p, F.col("part")) * F.col("parts") + F.greatest(p, F.col("part")),
-    )
-    return found.withColumn("tile", F.explode(others)).drop("size", "parts", "part")
-
-
-def merged_lists(rows: DataFrame, key: str, content: str, matches: Callable[[list[bytes]], Callable[[int], np.ndarray]]) -> DataFrame:
-    """Links ``src``, ``dst`` that join the rows of each tile of each key into groups.
-
-    ``matches`` takes the contents of a tile and returns a function that tells for one
-    of them which of the tile it matches.
-    """
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sets, contents in _tiles(batches, [key, "tile"], ["set", content]):
-            matching, links = matches(contents), []
-            group = np.arange(len(sets))
-            for i in range(len(sets)):
-                if (group != group[i]).any():
-                    found = matching(i)
-                    for j in np.flatnonzero(found & (group != group[i])):
-                        if group[j] != group[i]:
-                            links.append((sets[i], sets[j]))
-                            group[group == group[j]] = group[i]
-            if links:
-                src, dst = zip(*links)
-                yield pa.RecordBatch.from_arrays([pa.array(src, pa.binary()), pa.array(dst, pa.binary())], ["src", "dst"])
-
-    tiles = _tiled(rows, key).select(key, "tile", "set", content)
-    return tiles.repartition(key, "tile").sortWithinPartitions(key, "tile", "set").mapInArrow(merge, "src binary, dst binary")
-
-
-def _tiles(batches: Iterator[pa.RecordBatch], keys: list[str], columns: list[str]) -> Iterator[list[list]]:
-    """The values of ``columns`` for each run of equal ``keys``, which may go on into the next batch."""
-    current, held = None, [[] for _ in columns]
-    for batch in batches:
-        names = list(zip(*(batch.column(k).to_pylist() for k in keys)))
-        values = [batch.column(c).to_pylist() for c in columns]
-        start = 0
-        while start < len(names):
-            end = start + 1
-            while end < len(names) and names[end] == names[start]:
-                end += 1
-            if names[start] != current and held[0]:
-                yield held
-                held = [[] for _ in columns]
-            current = names[start]
-            for h, v in zip(held, values):
-                h += v[start:end]
-            start = end
-    if held[0]:
-        yield held
-
-
 def _equal_coordinates(least: int) -> Callable[[list[bytes]], Callable[[int], np.ndarray]]:
     """Documents match if ``least`` coordinates collide, as told by one byte of each."""
 
@@ -182,32 +128,22 @@ def similar_sets(min_percent: int) -> Callable[[list[bytes]], Callable[[int], np
     """Documents match if their full sets, packed as 64-bit hashes, have this similarity."""
 
     def matches(contents: list[bytes]) -> Callable[[int], np.ndarray]:
-        sizes = np.array([len(c) // 8 for c in contents])
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        _, lists = np.unique(np.frombuffer(b"".join(contents), np.uint64), return_inverse=True)
-        order = np.argsort(lists, kind="stable")
-        posted, ends = owner[order], np.cumsum(np.bincount(lists))
-        starts, first = ends - np.bincount(lists), np.cumsum(sizes) - sizes
+        sets = [np.frombuffer(c, np.uint64) for c in contents]
+        sizes, shared = np.array([len(s) for s in sets]), shared_elements(sets)
 
         def similar(i: int) -> np.ndarray:
-            own = lists[first[i] : first[i] + sizes[i]]
-            lengths = ends[own] - starts[own]
-            places = np.arange(lengths.sum()) + np.repeat(starts[own] - np.cumsum(lengths) + lengths, lengths)
-            shared = np.bincount(posted[places], minlength=len(sizes))
-            return 100 * shared >= min_percent * (sizes + sizes[i] - shared)
+            common = shared(i)
+            return 100 * common >= min_percent * (sizes + sizes[i] - common)
 
         return similar
 
     return matches
 
 
-def _with_shingles(texts: DataFrame, words: int) -> DataFrame:
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array((shingles(t.as_py(), words).tobytes() for t in batch.column("text")), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("candidates"), batch.column("set"), found], ["candidates", "set", "shingles"])
-
-    return texts.select("candidates", "set", "text").mapInArrow(add, "candidates binary, set binary, shingles binary")
+def _similar_texts(min_percent: int, words: int) -> Callable[[list[str]], Callable[[int], np.ndarray]]:
+    """Documents match if the sets of their shingles have this similarity."""
+    similar = similar_sets(min_percent)
+    return lambda texts: similar([shingles(t, words).tobytes() for t in texts])
 
 
 def near_duplicate_sets(
@@ -225,19 +161,20 @@ def near_duplicate_sets(
     distinct = described.filter("n_shingles > 0").groupBy("set").agg(
         F.min("id").alias("least_id"), F.min("signature").alias("signature"), F.min(F.struct("id", "text_hash")).alias("source")
     )
+    distinct = cut_lineage(distinct)
 
-    # one list for each coordinate-value pair; a byte of each coordinate tells whether it collides
+    # one list for each value of a band; a byte of each coordinate tells whether it collides
     least = least_matches(min_percent)
     digits = [F.substring("signature", 8 * i + 1, 1) for i in range(COORDINATES)]
-    values = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", 8 * i + 1, 8)) for i in range(COORDINATES - least + 1)])
+    values = F.array(*[F.xxhash64(F.lit(b.start), F.substring("signature", 8 * b.start + 1, 8 * len(b))) for b in bands(least)])
     postings = distinct.select("set", F.concat(*digits).alias("digits"), F.explode(values).alias("list"))
-    candidates = connected_components(merged_lists(postings, "list", "digits", _equal_coordinates(least)))
+    candidates = connected_components(merged_lists(postings, "list", "digits", _equal_coordinates(least), tile_rows=TILE))
 
     # the texts of candidates are read again, one for each set, and compared in full
     chosen = distinct.join(candidates.select(F.col("v").alias("set"), F.col("label").alias("candidates")), "set").select("source", "set", "candidates")
     same = (F.col("text_hash") == F.col("source.text_hash")) & F.col("id").eqNullSafe(F.col("source.id"))
-    texts = docs.join(chosen, same).dropDuplicates(["set"])
-    links = merged_lists(_with_shingles(texts, shingle_words), "candidates", "shingles", similar_sets(min_percent))
+    texts = cut_lineage(docs.join(chosen, same).select("candidates", "set", "text").dropDuplicates(["set"]))
+    links = merged_lists(texts, "candidates", "text", _similar_texts(min_percent, shingle_words), tile_rows=TILE)
     groups = connected_components(links)
 
     grouped = distinct.select("set", "least_id").join(groups.select(F.col("v").alias("set"), "label"), "set", "left")

@@ -80,3 +80,13 @@ def test_lower_similarity(spark):
     rows = list(enumerate([text, *made_up_copies(rnd, text, 20, 20), invented_text(rnd, 120)]))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert result(sd.near_duplicate_sets(docs, min_percent=60)) == sorted(plain_groups(rows, 60), key=key)
+
+
+def test_documents_meet_by_several_equal_coordinates():
+    rnd = random.Random(5)
+    least = sd.least_matches(85)
+    bands = sd.bands(least)
+    assert sorted(i for b in bands for i in b) == list(range(sd.COORDINATES)) and min(map(len, bands)) >= 2
+    for _ in range(500):
+        equal = set(rnd.sample(range(sd.COORDINATES), least))
+        assert any(equal.issuperset(b) for b in bands)
