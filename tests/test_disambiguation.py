@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import defaultdict
 
 import pytest
@@ -122,6 +123,26 @@ def test_equal_directions_and_common_coauthors_meet(spark):
     assert links == {(1, 2), (3, 4)} == {(r.paper_a, r.paper_b) for r in dis.strong_pairs(dis.pair_features_of(sigs)).collect()}
 
 
+def test_clusters_of_a_frequent_name_equal_those_of_its_strong_pairs(spark):
+    # made-up signatures of one name; some lack vectors, topics or co-authors, some list themselves as co-author
+    rnd = random.Random(4)
+    rows = []
+    for paper in range(150):
+        vector = [rnd.choice([-1.0, 0.0, 1.0]) for _ in range(6)]
+        length = math.sqrt(sum(x * x for x in vector))
+        people = rnd.sample(range(12), rnd.choice([0, 1, 2]))
+        rows.append((paper, rnd.randrange(12), "akarvel", [], rnd.sample(range(15), rnd.choice([0, 1, 2])), [], people, [x / length for x in vector] if length and paper % 3 else None))
+    sigs = spark.createDataFrame(
+        rows,
+        "paper_id long, author_id long, short_name string, affiliation_ids array<long>, fos_level0 array<long>, fos_level1 array<long>, coauthor_ids array<long>, unit_vector array<double>",
+    )
+    strong = dis.strong_pairs(dis.pair_features_of(sigs)).collect()
+    want = union_find_clusters([r[:2] for r in rows], [((f.paper_a, f.author_a), (f.paper_b, f.author_b)) for f in strong])
+    assert 1 < len(set(want.values())) < 150
+    clusters = dis.author_clusters_of(sigs, tile_rows=20).collect()
+    assert {(r.paper_id, r.author_id): ((r.cluster_paper_id, r.cluster_author_id), r.size) for r in clusters} == want
+
+
 def test_components_on_a_long_chain(spark):
     from citeweave.operators.graph import connected_components
 
