@@ -63,7 +63,8 @@ def merged_lists(
         sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("size"))
     sizes = cut_lineage(sizes.filter("size > 1"))
     rows = rows.select(key, F.col(id_col).alias("id"), F.col(content).alias("content"))
-    parts = F.ceil(F.col("size") / tile_rows).cast("int")
+    # powers of two, so that lists of about one length are cut alike
+    parts = F.pow(F.lit(2), F.greatest(F.lit(0), F.ceil(F.log2(F.col("size") / tile_rows)))).cast("int")
     orders = F.when(parts > 1, F.array(*[F.pmod(F.xxhash64("id", F.lit(i)), parts).cast("int") * 2 + i + 1 for i in (0, 1)]))
     placed = rows.join(sizes, key).withColumn("tile", F.explode(F.coalesce(orders, F.array(F.lit(0)))))
     links = cut_lineage(_merged_tiles(placed.withColumns({"group": F.lit(None).cast(rows.schema["id"].dataType), "visits": F.lit(True)}), key, matches))
@@ -72,6 +73,7 @@ def merged_lists(
     if long.isEmpty():
         return links.select("src", "dst")
     groups = connected_components(links.filter("tile > 0").select("src", "dst")).select(F.col("v").alias("id"), F.col("label").alias("group"))
+    links = links.filter("tile = 0").select("src", "dst").unionByName(groups.filter("id != group").select(F.col("id").alias("src"), F.col("group").alias("dst")))
     grouped = rows.select(key, "id").join(F.broadcast(long), key).join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     grouped = cut_lineage(grouped)
     counts = grouped.groupBy(key, "size", "group").agg(F.count(F.lit(1)).alias("rows"))
@@ -85,13 +87,13 @@ def merged_lists(
     )
     largest = cut_lineage(largest)
     if largest.isEmpty():
-        return links.select("src", "dst")
+        return links
     # a tile has one part of the list and one part of the rows outside its largest group
     stay = F.transform(F.sequence(F.lit(0), F.col("visits_of") - 1), lambda v: F.struct((F.pmod(F.xxhash64("id"), "parts") * F.col("visits_of") + v).cast("int").alias("tile"), F.lit(False).alias("visits")))
     visit = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.struct((p * F.col("visits_of") + F.pmod(F.xxhash64("id", F.lit(2)), "visits_of")).cast("int").alias("tile"), F.lit(True).alias("visits")))
     places = F.when(F.col("group") == F.col("main"), stay).otherwise(F.concat(stay, visit))
     outside = rows.join(F.broadcast(largest), key).join(grouped.drop("size"), [key, "id"]).withColumn("place", F.explode(places)).select("*", "place.*")
-    return links.select("src", "dst").unionByName(_merged_tiles(outside, key, matches).select("src", "dst"))
+    return links.unionByName(_merged_tiles(outside, key, matches).select("src", "dst"))
 
 
 def _merged_tiles(rows: DataFrame, key: str, matches: Matches) -> DataFrame:
@@ -104,14 +106,19 @@ def _merged_tiles(rows: DataFrame, key: str, matches: Matches) -> DataFrame:
             group = np.array([numbers.setdefault(i if g is None else g, len(numbers)) for i, g in zip(ids, groups)])
             if len(numbers) < 2:
                 continue
-            matching, links = matches(contents), []
+            matching, joined = matches(contents), group.copy()
             for i in np.flatnonzero(visits):
-                others = group != group[i]
+                others = joined != joined[i]
                 if others.any():
                     for j in np.flatnonzero(matching(i) & others):
-                        if group[j] != group[i]:
-                            links.append((ids[i], ids[j]))
-                            group[group == group[j]] = group[i]
+                        if joined[j] != joined[i]:
+                            joined[joined == joined[j]] = joined[i]
+            # all link to the least of them, so groups that meet in many lists mostly get the same links in each
+            names, least = list(numbers), {}
+            ends = dict(zip(group.tolist(), joined.tolist()))
+            for g, end in ends.items():
+                least[end] = min(names[g], least.get(end, names[g]))
+            links = [(names[g], least[end]) for g, end in ends.items() if names[g] != least[end]]
             if links:
                 src, dst = map(pa.array, zip(*links))
                 yield pa.RecordBatch.from_arrays([src, dst, pa.array([tile] * len(links), pa.int32())], ["src", "dst", "tile"])

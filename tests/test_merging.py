@@ -43,3 +43,12 @@ def test_links_grow_with_the_list_and_not_with_its_pairs(spark):
     links = merged_lists(rows, "list", "value", at_most_one_apart(), id_col="id", tile_rows=50)
     assert links.count() < 2 * 2000
     assert connected_components(links).filter("label = 0").count() == 2000
+
+
+def test_lists_with_mostly_the_same_rows_give_mostly_the_same_links(spark):
+    rnd = random.Random(4)
+    values = [rnd.randrange(12) for _ in range(300)]
+    rows = [(at, i, v) for at in range(20) for i, v in enumerate(values) if rnd.random() < 0.8]
+    links = merged_lists(spark.createDataFrame(rows, "list int, id long, value int"), "list", "value", at_most_one_apart(), id_col="id", tile_rows=60)
+    assert links.distinct().count() < 2 * len(values)
+    assert connected_components(links).filter("label = 0").count() == len(values)
