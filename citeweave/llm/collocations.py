@@ -11,7 +11,8 @@ During the cycles a phrase is counted in one slot of a table of fixed size.  Phr
 may share a slot, which can only let in too many of them.  The phrases whose slots
 reached the least count are then counted exactly, by their text, in one last scan.
 All that the driver and the tasks exchange in a cycle is that table, whatever the
-size of the corpus.
+size of the corpus.  It travels and is kept in compressed blocks, of which the driver
+opens one at a time.
 """
 
 from __future__ import annotations
@@ -89,13 +90,18 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray
                 start = end
 
 
-def _packed(tables: list[np.ndarray]) -> list[bytes]:
-    """Tables of slots as they are sent to the tasks: long runs of ``NEVER`` take no room."""
-    return [zlib.compress(t, 1) for t in tables]
+def _packed(block: np.ndarray) -> bytes:
+    """A block of slots as it is kept and sent: long runs of one value take no room."""
+    return zlib.compress(block, 1)
 
 
-def _unpacked(tables: list[bytes]) -> list[np.ndarray]:
-    return [np.frombuffer(zlib.decompress(t), np.uint8) for t in tables]
+def _unpacked(block: bytes) -> np.ndarray:
+    return np.frombuffer(bytearray(zlib.decompress(block)), np.uint8)
+
+
+def _tables(packed: list[list[bytes]]) -> list[np.ndarray]:
+    """The whole table of slots of each length, from its packed blocks."""
+    return [np.concatenate([_unpacked(block) for block in blocks]) for blocks in packed]
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -128,13 +134,13 @@ def _counting_starts(phrases: Phrases, ready: list[np.ndarray]) -> np.ndarray:
     return np.where(phrases.whole, np.maximum(parts[:-1], parts[1:]), NEVER)
 
 
-def _scan(shard: DataFrame, scan: int, shards: int, ready: list[np.ndarray], max_words: int) -> Iterator[tuple[int, int, np.ndarray]]:
+def _scan(shard: DataFrame, scan: int, shards: int, ready: list[list[bytes]], max_words: int) -> Iterator[tuple[int, int, np.ndarray]]:
     """Count the phrases that are due in this scan: pieces (length, block, counts up to 255) of the table of slots."""
-    shared = shard.sparkSession.sparkContext.broadcast(_packed(ready))
+    shared = shard.sparkSession.sparkContext.broadcast(ready)
     blocks, size = 1 << (SLOT_BITS - BLOCK_BITS), 1 << BLOCK_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ready = _unpacked(shared.value)
+        ready = _tables(shared.value)
         tables: dict[int, np.ndarray] = {}
         noted: dict[int, list[np.ndarray]] = {}
 
@@ -174,31 +180,34 @@ def _scan(shard: DataFrame, scan: int, shards: int, ready: list[np.ndarray], max
                 np.minimum(total.astype(np.uint16) + np.frombuffer(counts, np.uint8), 255, out=total, casting="unsafe")
         for (length, block), total in sums.items():
             yield pa.RecordBatch.from_arrays(
-                [pa.array([length], pa.int32()), pa.array([block], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["length", "block", "counts"]
+                [pa.array([length], pa.int32()), pa.array([block], pa.int32()), pa.array([_packed(total)], pa.binary())], ["length", "block", "counts"]
             )
 
     schema = "length int, block int, counts binary"
     for row in shard.mapInArrow(count, schema).repartition("length", "block").mapInArrow(add_up, schema).toLocalIterator():
-        yield row.length, row.block, np.frombuffer(row.counts, np.uint8)
+        yield row.length, row.block, _unpacked(row.counts)
     shared.destroy()
 
 
-def _due_slots(table: DataFrame, min_count: int, max_words: int, shards: int) -> list[np.ndarray]:
-    """For each length, the scan after which each slot had reached ``min_count`` (``NEVER``: not in its full cycle)."""
-    counts = [np.zeros(1 << SLOT_BITS, np.uint8) for _ in range(max_words)]
-    ready = [np.full(1 << SLOT_BITS, NEVER, np.uint8) for _ in range(max_words)]
+def _due_slots(table: DataFrame, min_count: int, max_words: int, shards: int) -> list[list[bytes]]:
+    """For each length, the scan after which each slot had reached ``min_count`` (``NEVER``: not in its full cycle), in packed blocks."""
+    blocks, size = 1 << (SLOT_BITS - BLOCK_BITS), 1 << BLOCK_BITS
+    counts = [[_packed(np.zeros(size, np.uint8))] * blocks for _ in range(max_words)]
+    ready = [[_packed(np.full(size, NEVER, np.uint8))] * blocks for _ in range(max_words)]
     latest = 0
     for scan in range(shards * max_words):
         if scan >= latest + shards:
             break
         for length, block, more in _scan(table.filter(F.col("shard") == scan % shards), scan, shards, ready[:-1], max_words):
-            part = slice(block << BLOCK_BITS, (block + 1) << BLOCK_BITS)
-            total = np.minimum(counts[length - 1][part].astype(np.uint16) + more, 255)
-            counts[length - 1][part] = total
-            reached = (ready[length - 1][part] == NEVER) & (total >= min(min_count, 255))
-            ready[length - 1][part][reached] = scan + 1
-            if length < max_words and reached.any():
-                latest = scan + 1
+            total = np.minimum(_unpacked(counts[length - 1][block]).astype(np.uint16) + more, 255).astype(np.uint8)
+            counts[length - 1][block] = _packed(total)
+            starts = _unpacked(ready[length - 1][block])
+            reached = (starts == NEVER) & (total >= min(min_count, 255))
+            if reached.any():
+                starts[reached] = scan + 1
+                ready[length - 1][block] = _packed(starts)
+                if length < max_words:
+                    latest = scan + 1
     return ready
 
 
@@ -219,10 +228,10 @@ def phrase_counts(
     are empty, a null language is ``und``, and repeated rows count each time.
     """
     table = _sharded(docs, lang_col, text_col, shards)
-    shared = docs.sparkSession.sparkContext.broadcast(_packed(_due_slots(table, min_count, max_words, shards)))
+    shared = docs.sparkSession.sparkContext.broadcast(_due_slots(table, min_count, max_words, shards))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ready = _unpacked(shared.value)
+        ready = _tables(shared.value)
         for lang, data in _chunks(batches):
             phrases = Phrases(lang, data)
             due = np.ones(len(phrases.hashes), bool)

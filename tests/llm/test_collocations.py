@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 from citeweave.llm import collocations as co
@@ -74,3 +75,14 @@ def test_scores_beyond_64_bits(spark):
     counts = [(3_000_000_001, 3_000_000_007, 3_000_000_011), (10, 10, 10), (10, 3_000_000_000, 7)]
     rows = spark.createDataFrame(counts, "a long, l long, r long").select("a", "l", "r", co.cut_score("a", "l", "r").alias("score")).collect()
     assert [r.score for r in rows] == [1_000_000 * r.a**2 // (r.l * r.r) for r in rows]
+
+
+def test_driver_opens_no_whole_table_of_slots(spark):
+    docs = spark.createDataFrame(made_up_rows(), "lang string, text string")
+    shards = co._sharded(docs, "lang", "text", co.SHARDS)
+    tracemalloc.start()
+    try:
+        co._due_slots(shards, 10, 3, co.SHARDS)
+        assert tracemalloc.get_traced_memory()[1] < 1 << co.SLOT_BITS
+    finally:
+        tracemalloc.stop()
