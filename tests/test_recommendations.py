@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from citeweave.operators import neighbour_graph
 from citeweave.plans import recommendations
 from citeweave.plans.embeddings import attach_embeddings
 
@@ -46,6 +48,23 @@ def test_many_blocks(spark):
         assert all(abs(vectors[place[i]] @ vectors[place[j]] - c) < 1e-9 for j, c in found)
 
 
+def test_each_vector_meets_a_bounded_share_of_the_others(spark, monkeypatch):
+    # made-up random directions, so that no cell holds all neighbours
+    monkeypatch.setattr(neighbour_graph, "CELLS", 24)
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(6000, 8))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    centres = vectors[:24]
+    placed = df.withColumn("cell", F.pmod("id", F.lit(24)).cast("int")).select("cell", "id", "vector")
+    visits = neighbour_graph._at_home(placed, centres, 10).agg(F.max(F.size("visits"))).first()[0]
+    assert visits == neighbour_graph.VISITED - 1
+    links = neighbour_graph.nearest_neighbour_graph(df, 10, block_rows=100).collect()
+    want = all_pairs(np.arange(6000), vectors, 10)
+    assert len({(r.id, r.other) for r in links}) == len(links) == 60_000
+    assert sum(r.other in {j for j, _ in want[r.id]} for r in links) >= 0.95 * 60_000
+
+
 def test_given_tables(spark, medium_dir, odd_dir):
     for folder in (medium_dir, odd_dir):
         rows = attach_embeddings(spark, folder).collect()
