@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -60,6 +60,33 @@ def test_pair_features_brute_force(spark, small_dir):
             assert (g is None and e is None) or g == pytest.approx(e)
 
 
+def made_up_signatures(spark, count=240):
+    """Made-up signatures of three names; some lack ids, vectors or sets, some list themselves as co-author."""
+    rnd = random.Random(8)
+    some = lambda n: rnd.choice([None, [], rnd.sample(range(n), 1), rnd.sample(range(n), 3)])
+    rows = []
+    for i in range(count):
+        vector = rnd.choice([None, [rnd.random() for _ in range(4)], [rnd.random() for _ in range(3)]])
+        name = "akarvel" if i % 3 else rnd.choice(["bkarvel", "ckarvel"]) + str(i % 5)
+        rows.append((i // 2, rnd.choice([None, *range(9)]), name, some(5), some(4), some(9), some(9), vector))
+    return spark.createDataFrame(
+        rows,
+        "paper_id long, author_id long, short_name string, affiliation_ids array<long>, fos_level0 array<long>, fos_level1 array<long>, coauthor_ids array<long>, unit_vector array<double>",
+    )
+
+
+def test_pairs_measured_in_tiles_equal_joined_pairs(spark):
+    sigs = made_up_signatures(spark)
+    joined = dis.measured_pairs(blocked_pairs(sigs, "short_name", dis.SIGNATURE, dis.COMPARED))
+    want = Counter(map(tuple, joined.collect()))
+    assert want.total() > 12_000
+    for tile_rows in (1000, 30):
+        assert Counter(map(tuple, dis.pair_features_of(sigs, tile_rows=tile_rows).collect())) == want
+    drawn = Counter(map(tuple, dis.pair_features_of(sigs, tile_rows=30, about=2000).collect()))
+    assert drawn <= want and 1500 < drawn.total() < 2500
+    assert dis.pair_features_of(sigs.limit(0)).isEmpty()
+
+
 def test_block_report_counts_every_signature(spark, small_dir):
     sigs = dis.blockable_signatures(spark, small_dir)
     report = block_sizes(sigs).collect()
