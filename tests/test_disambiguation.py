@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from citeweave import session
 from citeweave.operators.pairs import blocked_pairs
 from citeweave.plans import disambiguation as dis
 from citeweave.plans.signatures import block_sizes
@@ -87,6 +88,32 @@ def test_pairs_measured_in_tiles_equal_joined_pairs(spark):
     assert dis.pair_features_of(sigs.limit(0)).isEmpty()
 
 
+def test_scoring_keeps_no_table_of_all_pairs(spark, small_dir, monkeypatch):
+    kept = []
+
+    def cut_lineage(df):
+        kept.append(session.cut_lineage(df))
+        return kept[-1]
+
+    monkeypatch.setattr(dis, "cut_lineage", cut_lineage)
+    monkeypatch.setattr(dis, "TRAINING_PAIRS", 100)
+    pairs = dis.pair_match_scores(spark, small_dir).count()
+    tables = [t.count() for t in kept if "paper_b" in t.columns]
+    assert pairs == dis.pair_features(spark, small_dir).count() > 300 and max(tables) < 200
+
+
+def test_scores_equal_those_of_the_model(spark, medium_dir):
+    features = dis.pair_features(spark, medium_dir)
+    model, _ = dis.train_pair_model(dis.same_author_labels(features))
+    keys = ["paper_a", "author_a", "paper_b", "author_b"]
+    want = {tuple(r[k] for k in keys): r for r in model.transform(dis._feature_vector(features)).select(*keys, "probability", "prediction").collect()}
+    got = dis.score_pairs(features, model).collect()
+    assert len(got) == len(want)
+    for r in got:
+        w = want[tuple(r[k] for k in keys)]
+        assert r.score == pytest.approx(w.probability[1]) and r.same_author == (w.prediction == 1.0)
+
+
 def test_block_report_counts_every_signature(spark, small_dir):
     sigs = dis.blockable_signatures(spark, small_dir)
     report = block_sizes(sigs).collect()
