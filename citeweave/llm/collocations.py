@@ -42,6 +42,8 @@ NEVER = 255
 CHUNK = 4 << 20
 # Slots noted before they are added to the table.
 PENDING = 1 << 22
+# Parts of the corpus that one task of the last scan counts together, so that it sends a phrase once for all of them.
+JOINED_PARTS = 4
 # Parts of a language whose best phrases are found side by side.
 RANKING_PARTS = 64
 
@@ -217,6 +219,11 @@ def _texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[places]))
 
 
+def _joined(table: DataFrame) -> DataFrame:
+    """``table`` in fewer, larger parts, but enough of them for all cores."""
+    return table.coalesce(max(table.sparkSession.sparkContext.defaultParallelism, -(-table.rdd.getNumPartitions() // JOINED_PARTS)))
+
+
 def phrase_counts(
     docs: DataFrame, min_count: int = 10, max_words: int = 3, lang_col: str = "lang", text_col: str = "text", shards: int = SHARDS
 ) -> DataFrame:
@@ -249,7 +256,7 @@ def phrase_counts(
                     ["lang", "words", "phrase", "n"],
                 )
 
-    found = table.mapInArrow(count, "lang string, words int, phrase string, n long")
+    found = _joined(table).mapInArrow(count, "lang string, words int, phrase string, n long")
     return found.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).filter((F.col("words") == 0) | (F.col("n") >= min_count))
 
 

@@ -86,3 +86,12 @@ def test_driver_opens_no_whole_table_of_slots(spark):
         assert tracemalloc.get_traced_memory()[1] < 1 << co.SLOT_BITS
     finally:
         tracemalloc.stop()
+
+
+def test_last_scan_counts_parts_together(spark):
+    cores = spark.sparkContext.defaultParallelism
+    docs = spark.createDataFrame([("en", "data set")] * 400, "lang string, text string").repartition(cores * 12)
+    counts = co.phrase_counts(docs.coalesce(1))
+    assert {(r.phrase, r.n) for r in counts.collect()} == {("", 800), ("data", 400), ("set", 400), ("data set", 400)}
+    assert co._joined(docs).rdd.getNumPartitions() == cores * 3
+    assert co._joined(spark.range(0, 100, 1, cores * 2)).rdd.getNumPartitions() == cores
